@@ -1,0 +1,24 @@
+"""Joins against a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a key-only side (a few columns of ids and dates) that may be broadcast:
+# tens of megabytes at most. Larger sides take a shuffle join instead.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_checked(
+    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small.
+
+    The row count of ``small`` is measured first (one cheap job on a small
+    input); above ``max_rows`` the join stays a shuffle join that adaptive
+    execution may still re-plan from runtime sizes.
+    """
+    n = small.limit(max_rows + 1).count()
+    side = F.broadcast(small) if n <= max_rows else small
+    return big.join(side, on, how)
