@@ -177,3 +177,434 @@ def multi_site_reports(spark: SparkSession, data_dir: str, timeframe: str = DEFA
     sites = ctx.valid_sites()
     rows = REP.period_rows(ctx, sites, REP.resolve(ctx, timeframe, as_of))
     return R.all_reports(rows, sites).select(*LONG_REPORT_COLUMNS)
+
+
+# ---------------------------------------------------------------- per-day series over all days
+
+
+def _all_days_requests(ctx) -> DataFrame:
+    """Every valid site's imported requests over every file day of the logs."""
+    return import_requests(ctx.tables, ctx.valid_sites())
+
+
+def daily_hourly_traffic_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and bytes per (site, file day, UTC hour) over all days, in one job."""
+    from logtally.operators.daily import hourly_series
+
+    return hourly_series(_all_days_requests(job_context(spark, data_dir)))
+
+
+def requests_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each site's daily traffic splits across the servers that logged it."""
+    from logtally.operators.daily import by_server
+
+    return by_server(_all_days_requests(job_context(spark, data_dir)))
+
+
+def daily_top_pages_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top 50 pages by requests for every site and file day, in one job."""
+    from logtally.operators.daily import top_pages_series
+
+    return top_pages_series(_all_days_requests(job_context(spark, data_dir)))
+
+
+def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct IPv4 clients per site and file day (HyperLogLog++, 1% RSD)."""
+    from logtally.operators.daily import distinct_clients
+
+    return distinct_clients(_all_days_requests(job_context(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- import quality
+
+
+def import_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: lines, malformed lines, lines some site claims, lines no site claims."""
+    from logtally.operators.quality import import_quality_by_file as quality
+
+    ctx = job_context(spark, data_dir)
+    return quality(ctx.tables.log_lines, ctx.tables.log_files, ctx.formats, ctx.valid_sites())
+
+
+def unmatched_virtual_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Virtual hosts of well-formed lines that no valid site pattern claims."""
+    from logtally.operators.quality import unmatched_virtual_hosts as unmatched
+
+    ctx = job_context(spark, data_dir)
+    return unmatched(ctx.tables.log_lines, ctx.formats, ctx.valid_sites())
+
+
+# ---------------------------------------------------------------- maintenance
+
+
+def backfill_import(
+    spark: SparkSession, data_dir: str, first=None, last=None, warehouse: str | None = None, days_per_batch: int = 10
+) -> DataFrame:
+    """Import every day of ``[first, last]`` for every valid site; resumable.
+
+    Days default to the whole span of delivered files. Completed (site, day)
+    pairs carry a marker, so a rerun after a stop imports only what is missing.
+    Returns the stored rows of those days.
+    """
+    from logtally.plans.maintenance import backfill
+
+    ctx = job_context(spark, data_dir)
+    first = ctx.as_of(first) if first is not None else ctx.first_day()
+    last = ctx.as_of(last) if last is not None else ctx.latest_day()
+    sites = ctx.valid_sites()
+    root = store.requests_root(ctx, warehouse)
+    backfill(ctx, sites, first, last, root, store.progress_root(ctx, warehouse), days_per_batch)
+    return store.read_requests(ctx, root, [s.name for s in sites], first, last + dt.timedelta(days=1)).select(
+        *IMPORT_COLUMNS
+    )
+
+
+def _since(ctx, since) -> dt.datetime:
+    """``since``, or midnight (UTC) of the default run date."""
+    if since is None:
+        d = ctx.as_of()
+        return dt.datetime(d.year, d.month, d.day)
+    if isinstance(since, dt.datetime):
+        return since
+    return dt.datetime.fromisoformat(str(since))
+
+
+def days_to_reimport(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Site days with a delivery that arrived after the last import at ``since``."""
+    from logtally.operators.maintenance import days_to_reimport as stale
+
+    ctx = job_context(spark, data_dir)
+    return stale(ctx.tables.log_files, ctx.valid_sites(), _since(ctx, since))
+
+
+def reimport_late_days(spark: SparkSession, data_dir: str, since=None, warehouse: str | None = None) -> DataFrame:
+    """Re-import the site days changed by late or re-sent files, and rebuild their daily reports."""
+    from logtally.operators.maintenance import days_to_reimport as stale
+    from logtally.operators.sites import bounded_rows
+    from logtally.plans.maintenance import rebuild_daily_reports, reimport
+
+    ctx = job_context(spark, data_dir)
+    listed = stale(ctx.tables.log_files, ctx.valid_sites(), _since(ctx, since)).select("site", "log_date")
+    pairs = [(r["site"], r["log_date"]) for r in bounded_rows(listed, limit=1_000_000, what="stale days")]
+    root = store.requests_root(ctx, warehouse)
+    reimport(ctx, pairs, root)
+    rebuild_daily_reports(ctx, pairs, root, store.reports_root(ctx, warehouse))
+    if not pairs:
+        return store.read_requests(ctx, root, []).select(*IMPORT_COLUMNS)
+    wanted = F.lit(False)
+    for s in sorted({p[0] for p in pairs}):
+        wanted = wanted | ((F.col("site") == s) & F.col("log_date").isin([d for t, d in pairs if t == s]))
+    days = sorted({d for _, d in pairs})
+    return (
+        store.read_requests(ctx, root, sorted({p[0] for p in pairs}), days[0], days[-1] + dt.timedelta(days=1))
+        .where(wanted)
+        .select(*IMPORT_COLUMNS)
+    )
+
+
+# ---------------------------------------------------------------- legacy archive and history
+
+
+def scan_requests_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy TSV archive as typed requests with the declared nine-field schema."""
+    from logtally.sources.tsv import scan_request_archive
+
+    return scan_request_archive(job_context(spark, data_dir).tables.request_archive)
+
+
+def _history(ctx) -> DataFrame:
+    from logtally.operators.history import union_history
+    from logtally.sources.tsv import scan_request_archive
+
+    return union_history(scan_request_archive(ctx.tables.request_archive), _all_days_requests(ctx))
+
+
+def union_request_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and freshly imported requests together, duplicates kept."""
+    return _history(job_context(spark, data_dir))
+
+
+def site_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's daily rows, requests and bytes across archive and fresh logs."""
+    from logtally.operators.history import daily_totals
+
+    return daily_totals(_history(job_context(spark, data_dir)))
+
+
+def legacy_archive_migration(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Move the TSV archive into the request table and account for every archived line.
+
+    Each archived (site, day) replaces its partition; lines of the wrong width
+    are kept for review in their own table. Returns per-day accounting.
+    """
+    from logtally.operators.history import archive_accounting, wrong_width_lines
+    from logtally.operators.sites import bounded_rows
+    from logtally.sources.tsv import scan_request_archive
+
+    ctx = job_context(spark, data_dir)
+    archive = ctx.tables.request_archive
+    rows = scan_request_archive(archive).select(
+        F.lit(None).cast("string").alias("source_host"),
+        F.lit(None).cast("bigint").alias("delivery_id"),
+        "line_no",
+        *[c for c in IMPORT_COLUMNS[5:]],
+        "site",
+        "log_date",
+    )
+    targets = [
+        (r["site"], r["log_date"])
+        for r in bounded_rows(archive.select("site", "log_date").distinct(), limit=1_000_000, what="archive days")
+    ]
+    store.write_requests(rows, store.requests_root(ctx, warehouse), targets)
+    wrong_width_lines(archive).write.mode("overwrite").parquet(ctx.root(warehouse) + "/archive_review")
+    return archive_accounting(archive)
+
+
+def history_multi_site_reports(
+    spark: SparkSession, data_dir: str, timeframe: str = DEFAULT_TIMEFRAME, as_of=None
+) -> DataFrame:
+    """The seven reports over archive and fresh requests together, for any period."""
+    ctx = job_context(spark, data_dir)
+    period = REP.resolve(ctx, timeframe, as_of)
+    sites = ctx.valid_sites()
+    rows = (
+        _history(ctx)
+        .where((F.col("log_date") >= F.lit(period.start)) & (F.col("log_date") < F.lit(period.end)))
+        .where(F.col("site").isin([s.name for s in sites]))
+        .withColumn("period", F.lit(period.label))
+    )
+    return R.all_reports(rows, sites).select(*LONG_REPORT_COLUMNS)
+
+
+def apply_retention(
+    spark: SparkSession, data_dir: str, as_of=None, dry_run: bool = False, warehouse: str | None = None
+) -> DataFrame:
+    """Expire request partitions older than each site's retention; reports are kept.
+
+    The request table here holds the whole history (archive and logs); the job
+    stores it under ``<warehouse>/retention`` in this run, then deletes the
+    expired partitions (or, with ``dry_run``, only lists them).
+    """
+    from logtally.plans.maintenance import expire, write_history_table
+
+    ctx = job_context(spark, data_dir)
+    root = ctx.root(warehouse) + "/retention/requests"
+    write_history_table(ctx, _history(ctx), root)
+    expired = expire(ctx, root, ctx.as_of(as_of), dry_run=dry_run)
+    return spark.createDataFrame(expired, "site string, log_date date, num_rows bigint")
+
+
+# ---------------------------------------------------------------- runs
+
+
+def site_report_run(
+    spark: SparkSession,
+    data_dir: str,
+    site: str | None = None,
+    timeframe: str = "daily",
+    as_of=None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """One site's run: import yesterday when daily, then store and publish its seven reports."""
+    from logtally.plans.runs import check_timeframe
+    from logtally.plans.runs import site_report_run as run
+
+    check_timeframe(timeframe)
+    ctx = job_context(spark, data_dir)
+    s = ctx.one_site(site)
+    return run(ctx, s.name, timeframe, ctx.as_of(as_of), ctx.root(warehouse))
+
+
+def daily_report_run(spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Nightly run: import yesterday for all sites, store the daily reports, expire, publish.
+
+    Uses its own table root (``<warehouse>/nightly``) by default, since it
+    deletes expired partitions.
+    """
+    from logtally.plans.runs import all_sites_run
+
+    ctx = job_context(spark, data_dir)
+    root = warehouse or ctx.root() + "/nightly"
+    stored, _ = all_sites_run(ctx, "daily", ctx.as_of(as_of), root, retention=True)
+    return stored
+
+
+def weekly_report_run(
+    spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None, catch_up: bool = True
+) -> DataFrame:
+    """Weekly run: the seven reports for the week holding yesterday, from the week's partitions.
+
+    With ``catch_up`` (the default) days of the week that no earlier import
+    completed are imported first; with ``catch_up=False`` nothing is imported.
+    """
+    from logtally.plans.runs import all_sites_run
+
+    ctx = job_context(spark, data_dir)
+    stored, _ = all_sites_run(ctx, "weekly", ctx.as_of(as_of), ctx.root(warehouse), catch_up=catch_up)
+    return stored
+
+
+def monthly_report_run(
+    spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None, catch_up: bool = True
+) -> DataFrame:
+    """Monthly run: the seven reports for the calendar month before ``as_of``'s month."""
+    from logtally.plans.runs import all_sites_run
+
+    ctx = job_context(spark, data_dir)
+    stored, _ = all_sites_run(ctx, "monthly", ctx.as_of(as_of), ctx.root(warehouse), catch_up=catch_up)
+    return stored
+
+
+def publish_report_tsv(
+    spark: SparkSession,
+    data_dir: str,
+    site: str | None = None,
+    timeframe: str = DEFAULT_TIMEFRAME,
+    as_of=None,
+    report: str = "top_50_pages_by_requests",
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Store one site's reports for a period, publish them as TSV, and read one file back."""
+    from logtally.plans.publish import read_published
+    from logtally.plans.runs import report_period
+
+    ctx = job_context(spark, data_dir)
+    s = ctx.one_site(site)
+    period = REP.resolve(ctx, timeframe, as_of)
+    requests_root = store.requests_root(ctx, warehouse)
+    progress = store.progress_root(ctx, warehouse)
+    from logtally.plans.maintenance import backfill
+
+    backfill(ctx, [s], period.start, period.end - dt.timedelta(days=1), requests_root, progress)
+    published = store.published_root(ctx, warehouse)
+    report_period(ctx, [s], period, requests_root, store.reports_root(ctx, warehouse), published)
+    return read_published(spark, f"{published}/{period.timeframe}/{period.label}", s.name, report)
+
+
+def requests_tsv_roundtrip(
+    spark: SparkSession, data_dir: str, site: str | None = None, day=None, warehouse: str | None = None
+) -> DataFrame:
+    """One site day's requests written as gzip TSV, the legacy form, and read back typed."""
+    from logtally.sources.tsv import read_requests_tsv, write_requests_tsv
+
+    ctx = job_context(spark, data_dir)
+    s = ctx.one_site(site)
+    day = ctx.as_of(day) if day is not None else ctx.latest_day()
+    rows = import_requests(ctx.tables, [s], day, day + dt.timedelta(days=1))
+    path = f"{ctx.root(warehouse)}/tsv/{s.name}/{day.isoformat()}"
+    write_requests_tsv(rows, path)
+    return read_requests_tsv(spark, path)
+
+
+# ---------------------------------------------------------------- approximate reports
+
+
+def _period_job_rows(spark, data_dir, site, timeframe, as_of):
+    ctx = job_context(spark, data_dir)
+    sites = REP.report_sites(ctx, site)
+    return ctx, sites, REP.period_rows(ctx, sites, REP.resolve(ctx, timeframe, as_of))
+
+
+def approx_top_ips_by_requests(
+    spark: SparkSession, data_dir: str, site: str | None = None, timeframe: str = DEFAULT_TIMEFRAME, as_of=None
+) -> DataFrame:
+    """Estimated 50 busiest clients per site and period, from Misra-Gries summaries."""
+    from logtally.functions.fields import client_ip
+    from logtally.operators.approx import heavy_hitters
+
+    _, _, rows = _period_job_rows(spark, data_dir, site, timeframe, as_of)
+    counted = rows.where(F.col("remote_addr").isNotNull()).select(
+        "site", "period", client_ip(F.col("remote_addr")).alias("ip")
+    )
+    return heavy_hitters(counted, ["site", "period"], "ip").withColumnRenamed("est", "est_requests")
+
+
+def approx_top_pages_by_requests(
+    spark: SparkSession, data_dir: str, site: str | None = None, timeframe: str = DEFAULT_TIMEFRAME, as_of=None
+) -> DataFrame:
+    """Estimated 50 most requested pages per site and period."""
+    from logtally.operators.approx import heavy_hitters
+
+    _, _, rows = _period_job_rows(spark, data_dir, site, timeframe, as_of)
+    counted = rows.where(F.col("remote_addr").isNotNull()).select("site", "period", "uri")
+    return heavy_hitters(counted, ["site", "period"], "uri").withColumnRenamed("est", "est_requests")
+
+
+def approx_top_external_referrers(
+    spark: SparkSession, data_dir: str, site: str | None = None, timeframe: str = DEFAULT_TIMEFRAME, as_of=None
+) -> DataFrame:
+    """Estimated 50 leading outside referrers per site and period."""
+    from logtally.operators.approx import heavy_hitters
+
+    _, sites, rows = _period_job_rows(spark, data_dir, site, timeframe, as_of)
+    external = R.external_only(rows.where(F.col("remote_addr").isNotNull()), sites).select(
+        "site", "period", "referrer"
+    )
+    return heavy_hitters(external, ["site", "period"], "referrer").withColumnRenamed("est", "est_requests")
+
+
+def approx_time_percentiles_by_page(
+    spark: SparkSession, data_dir: str, site: str | None = None, timeframe: str = DEFAULT_TIMEFRAME, as_of=None
+) -> DataFrame:
+    """Estimated median and 95th-percentile service time per page."""
+    from logtally.operators.approx import time_percentiles
+
+    _, _, rows = _period_job_rows(spark, data_dir, site, timeframe, as_of)
+    return time_percentiles(rows)
+
+
+def sampled_hourly_traffic(
+    spark: SparkSession,
+    data_dir: str,
+    site: str | None = None,
+    timeframe: str = "monthly",
+    as_of=None,
+    fraction: float = 0.01,
+    seed: int = 17,
+) -> DataFrame:
+    """Hourly traffic over a long period estimated from a seeded sample of requests."""
+    from logtally.operators.approx import sampled_hourly
+
+    _, _, rows = _period_job_rows(spark, data_dir, site, timeframe, as_of)
+    return sampled_hourly(rows, fraction, seed)
+
+
+# ---------------------------------------------------------------- behaviour
+
+
+def internal_link_rank(
+    spark: SparkSession, data_dir: str, site: str | None = None, timeframe: str = DEFAULT_TIMEFRAME, as_of=None
+) -> DataFrame:
+    """PageRank of each site's pages over internal-referrer transitions in a period."""
+    from logtally.operators.linkrank import link_edges, page_rank
+
+    _, sites, rows = _period_job_rows(spark, data_dir, site, timeframe, as_of)
+    return page_rank(link_edges(rows, sites))
+
+
+def crawler_client_detection(
+    spark: SparkSession, data_dir: str, site: str | None = None, timeframe: str = DEFAULT_TIMEFRAME, as_of=None
+) -> DataFrame:
+    """Per client of each site and period: behaviour signals and whether it looks automated."""
+    from logtally.operators.behaviour import client_behaviour
+
+    _, _, rows = _period_job_rows(spark, data_dir, site, timeframe, as_of)
+    return client_behaviour(rows)
+
+
+def traffic_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site hour of the logs, flagged when far from that weekday and hour's usual traffic."""
+    from logtally.operators.behaviour import hourly_anomalies
+
+    return hourly_anomalies(_all_days_requests(job_context(spark, data_dir)))
+
+
+def daily_traffic_forecast(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:
+    """Each site's daily requests and bytes forecast for the next days, from the whole history."""
+    from logtally.operators.behaviour import daily_forecast
+    from logtally.operators.history import daily_totals
+
+    ctx = job_context(spark, data_dir)
+    valid = [s.name for s in ctx.valid_sites()]
+    totals = daily_totals(_history(ctx).where(F.col("site").isin(valid)))
+    return daily_forecast(totals, horizon)
