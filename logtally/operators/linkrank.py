@@ -4,8 +4,9 @@ An edge p -> q is a request for q whose referrer is ``http(s)://<host>p`` with
 the host wholly matching the site's pattern. Ranks solve
 rank(v) = 0.15/n + 0.85 (sum of rank(u) w(u,v)/W(u) over in-edges
 + dangling mass / n) per (site, period) graph, by power iteration until the
-largest change is below ``tol``. Lineage is cut with ``checkpoint`` every few
-rounds, so long iterations neither grow the plan nor replay from the scan.
+largest change over a few rounds is below ``tol``. Lineage is cut with
+``checkpoint`` every round, so long iterations neither grow the plan nor
+replay from the scan.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def link_edges(requests: DataFrame, sites: list[Site], by=("site", "period")) ->
 
 
 def page_rank(
-    edges: DataFrame, by=("site", "period"), tol: float = 1e-10, max_iter: int = 300, checkpoint_every: int = 8
+    edges: DataFrame, by=("site", "period"), tol: float = 1e-10, max_iter: int = 300, check_every: int = 8
 ) -> DataFrame:
     """(by..., page, rank, num_in) for every node of each graph."""
     by = list(by)
@@ -89,9 +90,10 @@ def page_rank(
                 ).alias("rank"),
             )
         )
-        if (i + 1) % checkpoint_every and i + 1 < max_iter:
-            continue
+        # Each round reads the previous ranks twice, so materialize every round.
         ranks = ranks.checkpoint(eager=True)
+        if (i + 1) % check_every and i + 1 < max_iter:
+            continue
         # Largest change over the last few rounds; below ``tol`` every round's change is too.
         delta = (
             ranks.join(settled.withColumnRenamed("rank", "old"), [*by, "page"])

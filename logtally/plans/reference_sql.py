@@ -201,3 +201,155 @@ SELECT site, period, report, CAST(position AS INTEGER) AS position, label,
   CASE WHEN report IN ('top_50_ips_by_bytes', 'top_50_pages_by_bytes') THEN num_bytes
        WHEN report = 'top_50_pages_by_timetaken' THEN avg_time ELSE num_requests END AS value
 FROM long WHERE position <= 25 AND report <> 'total_requests_bytes_per_hour'"""
+
+# ---------------------------------------------------------------- all days, all sites
+
+_ALL = "WITH " + ",".join([_PARSED, _SITES, _LATEST, _IMPORTED])
+
+DAILY_HOURLY_TRAFFIC_SERIES = f"""{_ALL}
+SELECT site, log_date, strftime(ts, '%H') AS hour, count(remote_addr) AS num_requests,
+  CAST(sum(bytes) AS BIGINT) AS num_bytes FROM imported GROUP BY ALL"""
+
+REQUESTS_BY_SERVER = f"""{_ALL}
+SELECT site, log_date, source_host, count(remote_addr) AS num_requests,
+  CAST(sum(bytes) AS BIGINT) AS num_bytes FROM imported GROUP BY ALL"""
+
+DAILY_TOP_PAGES_SERIES = f"""{_ALL},
+pages AS (SELECT site, log_date, uri, count(remote_addr) AS num_requests FROM imported GROUP BY ALL)
+SELECT site, log_date, CAST(position AS INTEGER) AS position, uri, num_requests FROM (
+  SELECT *, row_number() OVER (PARTITION BY site, log_date ORDER BY num_requests DESC, uri ASC NULLS LAST) AS position
+  FROM pages) WHERE position <= 50"""
+
+BACKFILL_IMPORT = f"""{_ALL}
+SELECT * FROM imported"""
+
+IMPORT_QUALITY_BY_FILE = f"""WITH {_PARSED},{_SITES},
+per_line AS (
+  SELECT p.delivery_id, p.ok,
+    p.ok AND EXISTS (SELECT 1 FROM sites s WHERE regexp_full_match(p.f.server_name, s.pattern)) AS matched
+  FROM parsed p),
+counts AS (
+  SELECT delivery_id, count(*) AS num_lines, count(*) FILTER (WHERE NOT ok) AS num_malformed,
+    count(*) FILTER (WHERE matched) AS num_matched, count(*) FILTER (WHERE ok AND NOT matched) AS num_unmatched
+  FROM per_line GROUP BY delivery_id)
+SELECT f.delivery_id, f.source_host, f.log_date, f.file_name,
+  coalesce(c.num_lines, 0) AS num_lines, coalesce(c.num_malformed, 0) AS num_malformed,
+  coalesce(c.num_matched, 0) AS num_matched, coalesce(c.num_unmatched, 0) AS num_unmatched
+FROM log_files f LEFT JOIN counts c USING (delivery_id)"""
+
+UNMATCHED_VIRTUAL_HOSTS = f"""WITH {_PARSED},{_SITES}
+SELECT p.f.server_name AS server_name, count(*) AS num_lines, min(log_date) AS first_log_date,
+  max(log_date) AS last_log_date
+FROM parsed p
+WHERE p.ok AND NOT EXISTS (SELECT 1 FROM sites s WHERE regexp_full_match(p.f.server_name, s.pattern))
+GROUP BY ALL"""
+
+# The last import ran at midnight (UTC) of the day after the newest file day.
+_SINCE = "(SELECT CAST(max(log_date) + 1 AS TIMESTAMP) FROM log_files)"
+
+DAYS_TO_REIMPORT = f"""WITH {_SITES}
+SELECT s.site, f.log_date, count(*) AS num_deliveries, max(f.arrived_at) AS last_arrived_at
+FROM log_files f JOIN sites s ON regexp_full_match(f.source_host, s.glob_re)
+WHERE f.arrived_at > {_SINCE} AND f.log_date < CAST({_SINCE} AS DATE)
+GROUP BY ALL"""
+
+REIMPORT_LATE_DAYS = f"""{_ALL},
+stale AS (
+  SELECT DISTINCT s.site, f.log_date
+  FROM log_files f JOIN sites s ON regexp_full_match(f.source_host, s.glob_re)
+  WHERE f.arrived_at > {_SINCE} AND f.log_date < CAST({_SINCE} AS DATE))
+SELECT i.* FROM imported i JOIN stale USING (site, log_date)"""
+
+# ---------------------------------------------------------------- legacy archive
+
+_TSV_INT = "CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS {t}) END"
+
+_ARCHIVE = f"""
+pieces AS (SELECT *, string_split(tsv_line, chr(9)) AS p FROM request_archive),
+archive AS (
+  SELECT site, log_date, part_file, line_no,
+    nullif(p[1], '') AS remote_addr, nullif(p[2], '') AS method, nullif(p[3], '') AS uri,
+    {_TSV_INT.format(x="nullif(p[4], '')", t="INTEGER")} AS status,
+    nullif(p[5], '') AS referrer, nullif(p[6], '') AS user_agent,
+    {_TSV_INT.format(x="nullif(p[7], '')", t="BIGINT")} AS time_taken,
+    timezone('UTC', try_strptime(nullif(p[8], '') || '+0000', '%Y-%m-%dT%H:%M:%S.%gZ%z')) AS ts,
+    {_TSV_INT.format(x="nullif(p[9], '')", t="BIGINT")} AS bytes,
+    len(p) - 1 AS tabs
+  FROM pieces)"""
+
+SCAN_REQUESTS_TSV = f"""WITH {_ARCHIVE}
+SELECT * EXCLUDE (tabs) FROM archive"""
+
+LEGACY_ARCHIVE_MIGRATION = f"""WITH {_ARCHIVE}
+SELECT site, log_date, count(*) AS num_rows, count(*) FILTER (WHERE tabs <> 8) AS num_bad_width,
+  count(*) FILTER (WHERE remote_addr IS NULL) AS num_null_client, count(*) FILTER (WHERE ts IS NULL) AS num_null_ts,
+  count(remote_addr) AS num_requests, CAST(sum(bytes) AS BIGINT) AS num_bytes
+FROM archive GROUP BY ALL"""
+
+_HISTORY = f"""{_ALL},{_ARCHIVE},
+history AS (
+  SELECT 'archive' AS origin, site, log_date, remote_addr, method, uri, status, referrer, user_agent, time_taken, ts, bytes
+  FROM archive
+  UNION ALL
+  SELECT 'logs', site, log_date, remote_addr, method, uri, status, referrer, user_agent, time_taken, ts, bytes
+  FROM imported)"""
+
+UNION_REQUEST_HISTORY = f"""{_HISTORY}
+SELECT * FROM history"""
+
+SITE_DAILY_TOTALS = f"""{_HISTORY}
+SELECT site, log_date, count(*) AS num_rows, count(remote_addr) AS num_requests,
+  CAST(sum(bytes) AS BIGINT) AS num_bytes FROM history GROUP BY ALL"""
+
+APPLY_RETENTION = f"""{_HISTORY},
+cut AS (
+  SELECT site, CAST((SELECT max(log_date) + 1 FROM log_files) - coalesce(retention_days, 35) AS DATE) AS first_kept
+  FROM site_profiles WHERE try(regexp_full_match('', pattern)) IS NOT NULL)
+SELECT h.site, h.log_date, count(*) AS num_rows
+FROM history h JOIN cut c ON c.site = h.site AND h.log_date < c.first_kept
+GROUP BY ALL"""
+
+
+def _long_reports(period_cte: str, source: str, sites_filter: str = "") -> str:
+    """The seven reports in the long layout over ``source`` rows within the period."""
+    r = f"""
+r AS (
+  SELECT i.site, p.label AS period, i.* EXCLUDE (site)
+  FROM {source} i, period p WHERE i.log_date >= p.start_day AND i.log_date < p.end_day
+    AND i.site IN (SELECT site FROM sites) {sites_filter}
+)"""
+    body = _LONG.split(_WEEK, 1)[1]
+    return f"{period_cte},{r}{body}\nSELECT site, period, report, CAST(position AS INTEGER) AS position, label, num_requests, num_bytes, avg_time\nFROM long WHERE position <= 50"
+
+
+_DAY_PERIOD = """
+period AS (
+  SELECT d AS start_day, d + 1 AS end_day, strftime(d, '%Y_%m_%d') AS label
+  FROM (SELECT max(log_date) AS d FROM log_files))"""
+
+_WEEK_PERIOD = """
+period AS (
+  SELECT d - CAST(dayofweek(d) AS INTEGER) AS start_day, d - CAST(dayofweek(d) AS INTEGER) + 7 AS end_day,
+         'week-' || strftime(d - CAST(dayofweek(d) AS INTEGER), '%Y_%m_%d') AS label
+  FROM (SELECT max(log_date) AS d FROM log_files))"""
+
+_MONTH_PERIOD = """
+period AS (
+  SELECT CAST(date_trunc('month', a) - INTERVAL 1 MONTH AS DATE) AS start_day,
+         CAST(date_trunc('month', a) AS DATE) AS end_day,
+         'month-' || strftime(date_trunc('month', a) - INTERVAL 1 MONTH, '%Y_%m') AS label
+  FROM (SELECT max(log_date) + 1 AS a FROM log_files))"""
+
+DAILY_REPORT_RUN = f"{_ALL}," + _long_reports(_DAY_PERIOD, "imported")
+WEEKLY_REPORT_RUN = f"{_ALL}," + _long_reports(_WEEK_PERIOD, "imported")
+MONTHLY_REPORT_RUN = f"{_ALL}," + _long_reports(_MONTH_PERIOD, "imported")
+SITE_REPORT_RUN = f"{_ALL}," + _long_reports(_DAY_PERIOD, "imported", f"AND i.site = {_FIRST_SITE}")
+HISTORY_MULTI_SITE_REPORTS = f"{_HISTORY}," + _long_reports(_WEEK_PERIOD, "history")
+
+_FLAT = "nullif(regexp_replace({x}, '[\t\r\n]', ' ', 'g'), '')"
+
+REQUESTS_TSV_ROUNDTRIP = f"""{_ALL}
+SELECT {_FLAT.format(x="remote_addr")} AS remote_addr, {_FLAT.format(x="method")} AS method,
+  {_FLAT.format(x="uri")} AS uri, status, {_FLAT.format(x="referrer")} AS referrer,
+  {_FLAT.format(x="user_agent")} AS user_agent, time_taken, ts, bytes
+FROM imported WHERE site = {_FIRST_SITE} AND log_date = (SELECT max(log_date) FROM log_files)"""

@@ -32,6 +32,25 @@ CASES = {
     "top_50_pages_by_timetaken": (jobs.top_50_pages_by_timetaken, SQL.TOP_50_PAGES_BY_TIMETAKEN),
     "top_25_series": (jobs.top_25_series, SQL.TOP_25_SERIES),
     "multi_site_reports": (jobs.multi_site_reports, SQL.MULTI_SITE_REPORTS),
+    "daily_hourly_traffic_series": (jobs.daily_hourly_traffic_series, SQL.DAILY_HOURLY_TRAFFIC_SERIES),
+    "requests_by_server": (jobs.requests_by_server, SQL.REQUESTS_BY_SERVER),
+    "daily_top_pages_series": (jobs.daily_top_pages_series, SQL.DAILY_TOP_PAGES_SERIES),
+    "backfill_import": (jobs.backfill_import, SQL.BACKFILL_IMPORT),
+    "import_quality_by_file": (jobs.import_quality_by_file, SQL.IMPORT_QUALITY_BY_FILE),
+    "unmatched_virtual_hosts": (jobs.unmatched_virtual_hosts, SQL.UNMATCHED_VIRTUAL_HOSTS),
+    "days_to_reimport": (jobs.days_to_reimport, SQL.DAYS_TO_REIMPORT),
+    "reimport_late_days": (jobs.reimport_late_days, SQL.REIMPORT_LATE_DAYS),
+    "scan_requests_tsv": (jobs.scan_requests_tsv, SQL.SCAN_REQUESTS_TSV),
+    "legacy_archive_migration": (jobs.legacy_archive_migration, SQL.LEGACY_ARCHIVE_MIGRATION),
+    "union_request_history": (jobs.union_request_history, SQL.UNION_REQUEST_HISTORY),
+    "site_daily_totals": (jobs.site_daily_totals, SQL.SITE_DAILY_TOTALS),
+    "apply_retention": (jobs.apply_retention, SQL.APPLY_RETENTION),
+    "daily_report_run": (jobs.daily_report_run, SQL.DAILY_REPORT_RUN),
+    "weekly_report_run": (jobs.weekly_report_run, SQL.WEEKLY_REPORT_RUN),
+    "monthly_report_run": (jobs.monthly_report_run, SQL.MONTHLY_REPORT_RUN),
+    "site_report_run": (jobs.site_report_run, SQL.SITE_REPORT_RUN),
+    "history_multi_site_reports": (jobs.history_multi_site_reports, SQL.HISTORY_MULTI_SITE_REPORTS),
+    "requests_tsv_roundtrip": (jobs.requests_tsv_roundtrip, SQL.REQUESTS_TSV_ROUNDTRIP),
 }
 
 
