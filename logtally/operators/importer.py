@@ -43,9 +43,12 @@ def typed_requests(parsed: DataFrame) -> DataFrame:
     )
 
 
-def import_requests(tables: LogTables, sites: list[Site], start=None, end=None) -> DataFrame:
+def import_requests(
+    tables: LogTables, sites: list[Site], start=None, end=None, formats: dict[str, str] | None = None
+) -> DataFrame:
     """Requests of ``sites`` for file days in ``[start, end)``, one row per kept line per site."""
-    formats = read_server_formats(tables.log_servers)
+    if formats is None:
+        formats = read_server_formats(tables.log_servers)
     servers = sorted({h for s in sites for h in s.servers(formats)})
     lines = current_lines(tables.log_lines, tables.log_files, start, end, servers)
     parsed = parsed_lines(lines, formats)

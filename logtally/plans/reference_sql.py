@@ -353,3 +353,30 @@ SELECT {_FLAT.format(x="remote_addr")} AS remote_addr, {_FLAT.format(x="method")
   {_FLAT.format(x="uri")} AS uri, status, {_FLAT.format(x="referrer")} AS referrer,
   {_FLAT.format(x="user_agent")} AS user_agent, time_taken, ts, bytes
 FROM imported WHERE site = {_FIRST_SITE} AND log_date = (SELECT max(log_date) FROM log_files)"""
+
+# ---------------------------------------------------------------- streaming and raw files
+
+STREAMING_IMPORT = BACKFILL_IMPORT
+STREAMING_HOURLY_TRAFFIC = DAILY_HOURLY_TRAFFIC_SERIES
+STREAMING_TOP_PAGES = DAILY_TOP_PAGES_SERIES
+
+STREAMING_SITE_DAY_TOTALS = f"""{_ALL}
+SELECT site, log_date, count(*) AS num_rows, count(remote_addr) AS num_requests,
+  CAST(sum(bytes) AS BIGINT) AS num_bytes FROM imported GROUP BY ALL"""
+
+STREAMING_QUARANTINE = f"""WITH {_PARSED},{_LATEST}
+SELECT delivery_id, line_no, source_host, log_date, line FROM parsed
+WHERE NOT ok AND delivery_id IN (SELECT delivery_id FROM latest)"""
+
+SCAN_RAW_LOGS = f"""WITH {_LATEST}
+SELECT f.source_host, f.file_name, l.line
+FROM log_lines l JOIN log_files f USING (delivery_id)
+WHERE l.delivery_id IN (SELECT delivery_id FROM latest)"""
+
+# Servers of the glob {{web?.dc-east,edge?.cdn-a}}.test, newest file day.
+SCAN_HOST_LOGS = f"""WITH {_LATEST}
+SELECT l.line, f.source_host, f.log_date
+FROM log_lines l JOIN log_files f USING (delivery_id)
+WHERE l.delivery_id IN (SELECT delivery_id FROM latest)
+  AND regexp_full_match(f.source_host, '(web[^/]\\.dc-east|edge[^/]\\.cdn-a)\\.test')
+  AND f.log_date = (SELECT max(log_date) FROM log_files)"""

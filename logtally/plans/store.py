@@ -61,7 +61,7 @@ def import_days(ctx: JobContext, sites: list[Site], days: list[dt.date], root: s
     if not sites or not days:
         return
     days = sorted(set(days))
-    rows = import_requests(ctx.tables, sites, days[0], days[-1] + dt.timedelta(days=1))
+    rows = import_requests(ctx.tables, sites, days[0], days[-1] + dt.timedelta(days=1), ctx.formats)
     if len(days) < (days[-1] - days[0]).days + 1:
         rows = rows.where(F.col("log_date").isin(days))
     write_requests(rows, root, [(s.name, d) for s in sites for d in days])
