@@ -50,6 +50,35 @@ class Site:
         return sorted(h for h in known_servers if rx.fullmatch(h))
 
 
+_CONFIG_CACHE: dict = {}
+
+
+def _config_key(df: DataFrame, what: str):
+    """Identity of a configuration table's current files: names and modification times."""
+    spark = df.sparkSession
+    try:
+        files = sorted(df.inputFiles())
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        stamps = []
+        for f in files:
+            p = jvm.org.apache.hadoop.fs.Path(f)
+            stamps.append((f, p.getFileSystem(conf).getFileStatus(p).getModificationTime()))
+        return (what, tuple(stamps)) if stamps else None
+    except Exception:
+        return None
+
+
+def cached_config(df: DataFrame, what: str, build):
+    """``build()`` once per version of a configuration table's files."""
+    key = _config_key(df, what)
+    if key is None:
+        return build()
+    if key not in _CONFIG_CACHE:
+        _CONFIG_CACHE[key] = build()
+    return _CONFIG_CACHE[key]
+
+
 def bounded_rows(df: DataFrame, limit: int = MAX_CONFIG_ROWS, what: str = "table") -> list:
     """Collect a configuration table, refusing one with more than ``limit`` rows."""
     rows = df.limit(limit + 1).collect()
@@ -76,6 +105,10 @@ def java_regex_valid(spark: SparkSession, pattern: str) -> bool:
 
 def read_sites(spark: SparkSession, site_profiles: DataFrame) -> list[Site]:
     """All configured sites, ordered by name, each marked valid or not."""
+    return list(cached_config(site_profiles, "site_profiles", lambda: _read_sites(spark, site_profiles)))
+
+
+def _read_sites(spark: SparkSession, site_profiles: DataFrame) -> list[Site]:
     rows = bounded_rows(
         site_profiles.select("site", "pattern", "host_glob", "retention_days"), what="site_profiles"
     )
@@ -108,8 +141,12 @@ def valid_sites(sites: list[Site], only: str | None = None) -> list[Site]:
 
 def read_server_formats(log_servers: DataFrame) -> dict[str, str]:
     """Map server name to its log format."""
-    rows = bounded_rows(log_servers.select("source_host", "log_format"), what="log_servers")
-    return {r["source_host"]: r["log_format"] for r in rows}
+
+    def build():
+        rows = bounded_rows(log_servers.select("source_host", "log_format"), what="log_servers")
+        return {r["source_host"]: r["log_format"] for r in rows}
+
+    return dict(cached_config(log_servers, "log_servers", build))
 
 
 def validate_site_profiles(spark: SparkSession, site_profiles: DataFrame) -> DataFrame:
