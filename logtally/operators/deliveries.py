@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.operators.joins import join_checked
+from logtally.operators.joins import join_checked, spread
 
 
 def latest_file_deliveries(log_files: DataFrame) -> DataFrame:
@@ -57,4 +57,4 @@ def current_lines(
         files = files.where(F.col("source_host").isin(servers))
         lines = lines.where(F.col("source_host").isin(servers))
     chosen = latest_file_deliveries(files).select("delivery_id")
-    return join_checked(lines, chosen, "delivery_id", "left_semi")
+    return join_checked(spread(lines), chosen, "delivery_id", "left_semi")

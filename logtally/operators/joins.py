@@ -22,3 +22,18 @@ def join_checked(
     n = small.limit(max_rows + 1).count()
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, on, how)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Split a narrow scan across every core before per-line regex work.
+
+    A scan of a few large files (a single Parquet row group, unsplittable
+    gzip) yields fewer partitions than cores, leaving the parse on one task;
+    such input gets a round-robin repartition. Wide inputs, the normal case on
+    a cluster, are returned untouched and never shuffled. Call it on a plain
+    scan (with filters), whose partition count is known without running it.
+    """
+    target = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < target:
+        return scan.repartition(target)
+    return scan

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.grammar import GRAMMARS, PARSED_FIELDS, groups_from_joined, joined_groups
+from logtally.operators.joins import spread
 from logtally.operators.sites import read_server_formats
 from logtally.sources.tables import LogTables
 
@@ -69,7 +70,7 @@ def parsed_lines(lines: DataFrame, formats: dict[str, str], keep=ORIGIN) -> Data
 def _lines_of_format(tables: LogTables, fmt: str) -> tuple[DataFrame, dict[str, str]]:
     formats = read_server_formats(tables.log_servers)
     hosts = sorted(h for h, f in formats.items() if f == fmt)
-    return tables.log_lines.where(F.col("source_host").isin(hosts)), {h: fmt for h in hosts}
+    return spread(tables.log_lines.where(F.col("source_host").isin(hosts))), {h: fmt for h in hosts}
 
 
 def parse_access_log(tables: LogTables) -> DataFrame:
@@ -96,4 +97,4 @@ def malformed_lines(lines: DataFrame, formats: dict[str, str]) -> DataFrame:
 def quarantine_malformed_lines(tables: LogTables) -> DataFrame:
     """Every malformed line of ``log_lines`` (all servers, days and deliveries)."""
     formats = read_server_formats(tables.log_servers)
-    return malformed_lines(tables.log_lines, formats)
+    return malformed_lines(spread(tables.log_lines), formats)

@@ -22,6 +22,7 @@ from logtally.operators import reports as R
 from logtally.operators import series as SER
 from logtally.operators.deliveries import latest_file_deliveries as _latest
 from logtally.operators.importer import IMPORT_COLUMNS, import_requests
+from logtally.operators.joins import spread
 from logtally.operators.sites import validate_site_profiles as _validate
 from logtally.plans import reporting as REP
 from logtally.plans import store
@@ -47,7 +48,7 @@ def parse_forwarded_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write every malformed line to the quarantine table (by log_date) and read it back."""
     ctx = job_context(spark, data_dir)
-    rows = P.malformed_lines(ctx.tables.log_lines, ctx.formats)
+    rows = P.malformed_lines(spread(ctx.tables.log_lines), ctx.formats)
     root = store.quarantine_root(ctx, warehouse)
     store.write_quarantine(ctx, rows, root)
     return store.read_quarantine(ctx, root).select(*P.ORIGIN, "line")
