@@ -313,11 +313,14 @@ def scan_requests_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_request_archive(job_context(spark, data_dir).tables.request_archive)
 
 
-def _history(ctx) -> DataFrame:
+def _history(ctx, start=None, end=None) -> DataFrame:
+    """Archive and imported requests of file days in ``[start, end)`` (all days by default)."""
+    from logtally.operators.deliveries import day_filter
     from logtally.operators.history import union_history
     from logtally.sources.tsv import scan_request_archive
 
-    return union_history(scan_request_archive(ctx.tables.request_archive), _all_days_requests(ctx))
+    archive = scan_request_archive(ctx.tables.request_archive.where(day_filter(start, end)))
+    return union_history(archive, import_requests(ctx.tables, ctx.valid_sites(), start, end))
 
 
 def union_request_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,8 +372,7 @@ def history_multi_site_reports(
     period = REP.resolve(ctx, timeframe, as_of)
     sites = ctx.valid_sites()
     rows = (
-        _history(ctx)
-        .where((F.col("log_date") >= F.lit(period.start)) & (F.col("log_date") < F.lit(period.end)))
+        _history(ctx, period.start, period.end)
         .where(F.col("site").isin([s.name for s in sites]))
         .withColumn("period", F.lit(period.label))
     )
