@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report and import jobs, used by the tests.
+"""Expected results as SQL (DuckDB dialect) for the jobs, used by the tests.
 
 Each constant states what a job returns with the job's own default
 parameters, over views named after the input tables. It is written apart

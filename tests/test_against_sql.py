@@ -1,11 +1,11 @@
-"""Every job with reference SQL returns exactly the rows the SQL gives."""
+"""Every job with expected SQL returns exactly the rows the SQL gives."""
 
 from __future__ import annotations
 
 import pytest
 
 from logtally.plans import jobs
-from logtally.plans import reference_sql as SQL
+from logtally.plans import expected_sql as SQL
 from tests.conftest import assert_same_rows, duck, sf_dir
 
 CASES = {
