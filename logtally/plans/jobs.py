@@ -13,6 +13,7 @@ Parameters have defaults so every job also runs unattended:
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from logtally.schema import LONG_REPORT_COLUMNS
 
 DEFAULT_TIMEFRAME = "weekly"
 
+log = logging.getLogger(__name__)
+
 
 # ---------------------------------------------------------------- parsing
 
@@ -90,6 +93,9 @@ def import_all_sites_day(spark: SparkSession, data_dir: str, day=None, warehouse
     The skipped sites are listed by ``validate_site_profiles``.
     """
     ctx = job_context(spark, data_dir)
+    for s in ctx.sites:
+        if not s.valid:
+            log.warning("site %s skipped: pattern %r does not compile", s.name, s.pattern)
     sites = ctx.valid_sites()
     day = ctx.as_of(day) if day is not None else ctx.latest_day()
     root = store.requests_root(ctx, warehouse)

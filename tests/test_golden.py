@@ -112,3 +112,18 @@ def test_invalid_site_fails_import(spark, golden):
 def test_unknown_timeframe_rejected_first(spark, golden):
     with pytest.raises(ValueError):
         jobs.site_report_run(spark, golden, site=SITE, timeframe="hourly", as_of=AS_OF)
+
+
+def test_published_file_reads_back_as_the_report(spark, golden, fresh_warehouse):
+    lines = jobs.publish_report_tsv(
+        spark, golden, site=SITE, timeframe="daily", as_of=AS_OF, report="top_50_pages_by_timetaken",
+        warehouse=fresh_warehouse,
+    ).collect()
+    assert [(r["line_no"], r["line"]) for r in lines] == [
+        (1, "/big file\t9000"), (2, "/a\t120"), (3, "/a?x=1\t7"), (4, "/c\t")
+    ]
+    hourly = jobs.publish_report_tsv(
+        spark, golden, site=SITE, timeframe="daily", as_of=AS_OF, report="total_requests_bytes_per_hour",
+        warehouse=fresh_warehouse,
+    ).collect()
+    assert [r["line"] for r in hourly] == ["06\t1\t50", "10\t3\t101", "11\t3\t3000000030", "\t1\t5"]
