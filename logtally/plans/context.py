@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators.periods import as_date
-from logtally.operators.sites import Site, read_server_formats, read_sites, valid_sites
+from logtally.operators.sites import Site, cached_config, read_server_formats, read_sites, valid_sites
 from logtally.session import dataset_root, use_utc
 from logtally.sources.tables import LogTables, load_tables
 
@@ -47,18 +47,25 @@ class JobContext:
             return ok[0]
         return self.valid_sites(site)[0]
 
+    def _day_span(self) -> tuple:
+        """(first, newest) file day delivered, computed once per version of ``log_files``."""
+        files = self.tables.log_files
+
+        def build():
+            return tuple(files.agg(F.min("log_date"), F.max("log_date")).first())
+
+        first, last = cached_config(files, "log_files day span", build)
+        if last is None:
+            raise ValueError("log_files is empty")
+        return as_date(first), as_date(last)
+
     def latest_day(self) -> dt.date:
         """The newest file day delivered."""
-        day = self.tables.log_files.agg(F.max("log_date")).first()[0]
-        if day is None:
-            raise ValueError("log_files is empty")
-        return as_date(day)
+        return self._day_span()[1]
 
     def first_day(self) -> dt.date:
-        day = self.tables.log_files.agg(F.min("log_date")).first()[0]
-        if day is None:
-            raise ValueError("log_files is empty")
-        return as_date(day)
+        """The oldest file day delivered."""
+        return self._day_span()[0]
 
     def as_of(self, value=None) -> dt.date:
         """``value``, or the day after the newest delivered file day (a nightly run's date)."""
