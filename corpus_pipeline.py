@@ -38,7 +38,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages that an earlier document has, and drop documents of which nothing is left."""
     cut = repeats.without_repeats(docs)
     # A cut may go through a character: its remaining bytes go as well.
-    text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))).otherwise(F.col("row.text"))
+    valid = F.make_valid_utf8(F.col("kept").cast("string"))
+    text = F.when(F.col("n_removed") > 0, F.replace(valid, F.lit("\ufffd"), F.lit(""))).otherwise(valid)
     whole = cut.select("row", text.alias("text")).where(F.trim("text") != "")
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return whole.select([changed.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns])

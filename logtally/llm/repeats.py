@@ -1,6 +1,6 @@
 """Removal of long passages that occur earlier in the collection, by sparse suffix arrays.
 
-Every window of 100 bytes elects one of its 32-byte grams, the one of least hash, and equal windows elect the same.
+Every window of 100 bytes elects one of its 16-byte grams, the one of least hash, and equal windows elect the same.
 The suffixes at these grams are sorted by what follows, in a family of arrays of geometric sizes: each new batch
 becomes an array, is merge-scanned against the existing ones, and arrays of equal size merge. Each task finds its own
 repeats so, and passes on one place for each passage; a sort over all tasks' places finds the rest. Where only part of
@@ -14,31 +14,34 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+import zstandard
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from logtally.llm.columns import boxed
+from pyspark.sql.types import BinaryType
 
 #: Bytes of a passage that counts as repeated, and of the grams that windows elect.
-LENGTH, GRAM = 100, 32
+LENGTH, GRAM = 100, 16
+#: Two windows that share their gram agree on at least this many bytes on one side of it.
+SIDE = (LENGTH - GRAM) // 2
 #: Windows that are looked at together; local positions take the low 24 bits of a sort key.
 CHUNK, LOW = 1 << 20, np.uint64((1 << 24) - 1)
 #: Places in a new batch of a family.
 BATCH = 1 << 17
-MIX = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
-PLACES = "gram long, passage long, doc long, start long, stop long, later boolean"
+MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+PLACES = "gram long, passage long, left int, right int, doc long, start long, stop long, later boolean"
 
 
-def elected(data: bytes) -> Iterator[tuple[int, int, int]]:
-    """(gram, start, stop): the windows from start to before stop that elected the gram at this place."""
+def elected(data: bytes) -> Iterator[tuple[int, int, int, int]]:
+    """(gram, place, start, stop): the windows from start to before stop that elected the gram at this place."""
     for base in range(0, len(data) - LENGTH + 1, CHUNK):
         part = np.frombuffer(data, np.uint8, min(CHUNK + LENGTH - 1, len(data) - base), base)
         n = len(part) - GRAM + 1
         words = np.lib.stride_tricks.as_strided(part[:8].view("<u8"), (len(part) - 7,), (1,))
         hashes = words[:n] * MIX[0]
-        for k in (1, 2, 3):
-            hashes ^= words[8 * k : 8 * k + n] * MIX[k] + (hashes >> np.uint64(29))
+        hashes ^= words[8 : 8 + n] * MIX[1] + (hashes >> np.uint64(29))
         hashes *= MIX[0]
+        hashes ^= hashes >> np.uint64(32)
+        hashes *= MIX[1]
         least = (hashes & ~LOW) | np.arange(n, dtype=np.uint64)
         span, reach = 1, LENGTH - GRAM + 1
         while 2 * span <= reach:
@@ -48,8 +51,8 @@ def elected(data: bytes) -> Iterator[tuple[int, int, int]]:
             least = np.minimum(least[: span - reach], least[reach - span :])
         starts = np.concatenate([[0], np.flatnonzero(np.diff(least)) + 1])
         stops = np.append(starts[1:], len(least))
-        grams = hashes[(least[starts] & LOW).astype(np.int64)].view(np.int64)
-        yield from zip(grams.tolist(), (starts + base).tolist(), (stops + base).tolist())
+        places = (least[starts] & LOW).astype(np.int64)
+        yield from zip(hashes[places].view(np.int64).tolist(), (places + base).tolist(), (starts + base).tolist(), (stops + base).tolist())
 
 
 class Family:
@@ -81,12 +84,12 @@ class Family:
         return found
 
 
-def _places(batches: Iterator[list[tuple[int, int, int, int, int]]]) -> Iterator[pd.DataFrame]:
+def _places(batches: Iterator[list[tuple[int, ...]]]) -> Iterator[pd.DataFrame]:
     """Rows of PLACES: one for each run of repeats that a task can tell, and the places that it can't."""
     family, waiting = Family(), []
 
     def settle() -> pd.DataFrame:
-        gram, passage, doc, start, stop = np.array(waiting, np.int64).reshape(-1, 5).T
+        gram, passage, left, right, doc, start, stop = np.array(waiting, np.int64).reshape(-1, 7).T
         waiting.clear()
         later = family.add(passage, doc, start)
         # Repeats that follow each other in a document become one row, dealt by document.
@@ -95,7 +98,7 @@ def _places(batches: Iterator[list[tuple[int, int, int, int, int]]]) -> Iterator
         ends = np.r_[opens[1:], len(doc)][: len(opens)] - 1
         alone = later[opens]
         key = np.where(alone, doc[opens] * np.int64(0x9E3779B97F4A7C1) + start[opens], gram[opens])
-        return pd.DataFrame({"gram": key, "passage": passage[opens], "doc": doc[opens], "start": start[opens], "stop": stop[ends], "later": alone})
+        return pd.DataFrame({"gram": key, "passage": passage[opens], "left": left[opens].astype(np.int32), "right": right[opens].astype(np.int32), "doc": doc[opens], "start": start[opens], "stop": stop[ends], "later": alone})
 
     for rows in batches:
         waiting += rows
@@ -109,12 +112,23 @@ def _settled(places: DataFrame) -> DataFrame:
     """The places that repeat an earlier one (`later`), and those that others resemble only in part."""
     dealt = places.repartition("gram")
     earliest = F.first(F.struct("doc", "start")).over(Window.partitionBy("gram", "passage").orderBy("doc", "start"))
-    group = Window.partitionBy("gram")
+
+    def differ(side: str) -> Column:
+        group = Window.partitionBy("gram", side)
+        return F.min("passage").over(group) != F.max("passage").over(group)
+
     told = dealt.withColumn("later", F.col("later") | (F.struct("doc", "start") > earliest))
-    told = told.withColumn("partly", F.min("passage").over(group) != F.max("passage").over(group))
+    told = told.withColumn("partly", differ("left") | differ("right"))
     return told.where("later OR partly").select("doc", "start", "stop", "later").checkpoint()
 
 
+@F.pandas_udf(BinaryType())
+def _packed(texts: pd.Series) -> pd.Series:
+    """Compressed UTF-8 bytes, as texts are dealt out twice."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return texts.map(lambda text: pack((text or "").encode("utf-8", "replace")))
+
+
 def _spans(places: DataFrame) -> DataFrame:
     return places.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
@@ -127,42 +141,50 @@ def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def rows() -> Iterator[list[tuple[int, int, int, int, int]]]:
+        def rows() -> Iterator[list[tuple[int, ...]]]:
             for batch in batches:
                 for doc, value in zip(batch["doc"], batch["text"]):
                     data = (value or "").encode("utf-8", "replace")
-                    yield [(gram, xxhash.xxh64_intdigest(data[a : b + LENGTH - 1]) - (1 << 63), doc, a, b) for gram, a, b in elected(data)]
+                    yield [
+                        (
+                            gram, xxhash.xxh64_intdigest(data[a : b + LENGTH - 1]) - (1 << 63),
+                            xxhash.xxh32_intdigest(data[max(at - SIDE, 0) : at]) & 0xFFFF, xxhash.xxh32_intdigest(data[at + GRAM : at + GRAM + SIDE]) & 0xFFFF,
+                            doc, a, b,
+                        )
+                        for gram, at, a, b in elected(data)
+                    ]
 
         yield from _places(rows())
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def rows() -> Iterator[list[tuple[int, int, int, int, int]]]:
+        def rows() -> Iterator[list[tuple[int, ...]]]:
+            unpack = zstandard.ZstdDecompressor().decompress
             for batch in batches:
-                for doc, value, spans in zip(batch["doc"], batch["text"], batch["spans"]):
-                    data = value.encode("utf-8", "replace")
+                for doc, value, spans in zip(batch["doc"], batch["packed"], batch["spans"]):
+                    data = unpack(value)
                     for span in spans:
                         names = [xxhash.xxh3_128_intdigest(data[at : at + LENGTH]) for at in range(span["start"], span["stop"])]
-                        yield [((name >> 64) - (1 << 63), (name & (1 << 64) - 1) - (1 << 63), doc, at, at + 1) for at, name in enumerate(names, span["start"])]
+                        yield [((name >> 64) - (1 << 63), (name & (1 << 64) - 1) - (1 << 63), 0, 0, doc, at, at + 1) for at, name in enumerate(names, span["start"])]
 
         yield from _places(rows())
 
     whole = _settled(texts.mapInPandas(passages, PLACES))
-    single = _settled(texts.join(_spans(whole.where("NOT later")), "doc").mapInPandas(windows, PLACES))
+    single = _settled(texts.select("doc", _packed("text").alias("packed")).join(_spans(whole.where("NOT later")), "doc").mapInPandas(windows, PLACES))
     return _spans(whole.where("later").union(single.where("later")))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of `docs`: the struct `row` with its columns, `kept` (the text's remaining bytes), n_bytes, n_removed and n_spans.
+    """One row per row of `docs`: the struct `row` with its other columns, `kept` (the text's remaining bytes), n_bytes, n_removed and n_spans.
 
     A byte goes if a passage of 100 bytes that covers it also starts earlier in the collection. Null texts count
     as empty, texts under 100 bytes stay whole, and so do rows without a key. Rows that repeat a key are one document.
     """
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        rows = []
-        for value, found in zip(texts, spans):
-            data = (value or "").encode("utf-8", "replace")
+    def cut(packed: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        unpack, rows = zstandard.ZstdDecompressor().decompress, []
+        for value, found in zip(packed, spans):
+            data = unpack(value)
             kept, runs, removed = [], 0, 0
             end = -1
             for start, stop in sorted((s["start"], s["stop"] + LENGTH - 1) for s in (found if found is not None else ())):
@@ -176,5 +198,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             rows.append((b"".join(kept), len(data), removed, runs))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = boxed(docs).join(repeated_windows(docs, key, text), F.col(f"row.`{key}`") == F.col("doc"), "left")
-    return joined.select("row", cut.asNondeterministic()(f"row.`{text}`", "spans").alias("c")).select("row", "c.*")
+    others = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != text])
+    packed = docs.select(others.alias("row"), _packed(text).alias("packed"))
+    joined = packed.join(repeated_windows(docs, key, text), F.col(f"row.`{key}`") == F.col("doc"), "left")
+    return joined.select("row", cut.asNondeterministic()("packed", "spans").alias("c")).select("row", "c.*")
