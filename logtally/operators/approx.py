@@ -91,11 +91,11 @@ def sample_uniform(keys: list[str], seed: int):
 
 
 def sampled_hourly(
-    requests: DataFrame, fraction: float = 0.01, seed: int = 17, by=("site", "period"), keys=("site", "delivery_id", "line_no")
+    requests: DataFrame, fraction: float = 0.01, seed: int = 17, by=("site", "period"), keys=("site", "delivery_id", "line_no"), groups: DataFrame | None = None
 ) -> DataFrame:
     """Hourly requests and bytes estimated from a seeded Bernoulli sample, scaled by 1/fraction.
 
-    Every hour '00' to '23' appears for each group; rows without a time are dropped.
+    Every hour '00' to '23' appears for each row of ``groups`` (by default the groups of ``requests``), also without traffic; rows without a time are dropped.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
@@ -104,7 +104,7 @@ def sampled_hourly(
         (F.count("remote_addr") / fraction).alias("est_requests"),
         (F.coalesce(F.sum("bytes"), F.lit(0)) / fraction).alias("est_bytes"),
     )
-    groups = requests.select(*by).distinct()
+    groups = requests.select(*by).distinct() if groups is None else groups.select(*by)
     hours = groups.select(*by, F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h")).select(
         *by, F.format_string("%02d", "_h").alias("hour")
     )

@@ -67,17 +67,21 @@ def client_behaviour(requests: DataFrame, by=("site", "period")) -> DataFrame:
     )
 
 
-def hourly_anomalies(requests: DataFrame, z: float = 3.0, min_history: int = 3) -> DataFrame:
+def hourly_anomalies(requests: DataFrame, z: float = 4.0, min_history: int = 3) -> DataFrame:
     """Flag (site, day, hour) cells far from the site's usual traffic for that weekday and hour.
 
-    Hours without traffic count as zero. The baseline of a cell leaves the
+    Hours and whole days without traffic count as zero, from the first to the last day of all sites. The baseline of a cell leaves the
     cell itself out (mean and deviation of the other weeks), so a spike does
-    not hide itself. Flagged when either measure's z-score reaches ``z``.
+    not hide itself. The deviation is at least a tenth of the mean and its square
+    root, so that a few steady weeks don't make every change a large one. Flagged when either measure's z-score reaches ``z``.
     """
     hourly = requests.groupBy("site", "log_date", utc_hour(F.col("ts")).alias("hour")).agg(
         F.count("remote_addr").alias("num_requests"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("num_bytes")
     ).where(F.col("hour").isNotNull())
-    days = requests.select("site", "log_date").distinct()
+    everyone = Window.partitionBy()
+    spans = requests.groupBy("site").agg(F.min("log_date").alias("first"), F.max("log_date").alias("last"))
+    spans = spans.select("site", F.min("first").over(everyone).alias("first"), F.max("last").over(everyone).alias("last"))
+    days = spans.select("site", F.explode(F.sequence("first", "last")).alias("log_date"))
     grid = days.select("site", "log_date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h")).select(
         "site", "log_date", F.format_string("%02d", "_h").alias("hour")
     )
@@ -92,11 +96,11 @@ def hourly_anomalies(requests: DataFrame, z: float = 3.0, min_history: int = 3)
         s2 = F.sum(x * x).over(w) - x * x
         mean = s1 / n
         var = (s2 - n * mean * mean) / (n - 1)
-        sd = F.sqrt(F.greatest(var, F.lit(0.0)))
+        sd = F.greatest(F.sqrt(F.greatest(var, F.lit(0.0))), mean / 10, F.sqrt(F.greatest(mean, F.lit(1.0))))
         short = m.replace("num_", "")
         out = out.withColumn(f"expected_{short}", F.when(n >= min_history, mean)).withColumn(
             f"z_{short}",
-            F.when((n >= min_history) & (sd > 0), (x - mean) / sd),
+            F.when(n >= min_history, (x - mean) / sd),
         )
     flag = (F.abs(F.col("z_requests")) >= z) | (F.abs(F.col("z_bytes")) >= z)
     return out.select(

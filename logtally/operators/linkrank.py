@@ -103,6 +103,8 @@ def page_rank(
         settled = ranks
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
     return ranks.join(in_w, [*by, "page"], "left").select(
         *by, "page", "rank", F.coalesce("num_in", F.lit(0)).cast("bigint").alias("num_in")
     )

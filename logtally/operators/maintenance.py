@@ -21,9 +21,9 @@ def site_of_server(sites: list[Site], source_host: Column) -> Column:
 def days_to_reimport(log_files: DataFrame, sites: list[Site], since: dt.datetime) -> DataFrame:
     """(site, log_date) pairs with a delivery that arrived after ``since`` for an earlier day.
 
-    Only days before ``since``'s UTC date count: later days were never imported.
+    ``since`` without a time zone is UTC. Only days before ``since``'s UTC date count: later days were never imported.
     """
-    since_ts = F.lit(since).cast("timestamp")
+    since_ts = F.lit(since if since.tzinfo else since.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
     late = log_files.where((F.col("arrived_at") > since_ts) & (F.col("log_date") < F.to_date(since_ts)))
     return (
         late.select("log_date", "arrived_at", F.explode(site_of_server(sites, F.col("source_host"))).alias("site"))

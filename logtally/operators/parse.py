@@ -19,7 +19,7 @@ from logtally.sources.tables import LogTables
 ORIGIN = ("delivery_id", "line_no", "source_host", "log_date")
 
 
-def _by_format(formats: dict[str, str], source_host: Column, build) -> Column:
+def _by_format(formats: dict[str, str], source_host: Column, build, kind: str) -> Column:
     expr = None
     for fmt, pattern in GRAMMARS.items():
         hosts = sorted(h for h, f in formats.items() if f == fmt)
@@ -27,7 +27,7 @@ def _by_format(formats: dict[str, str], source_host: Column, build) -> Column:
             continue
         cond = source_host.isin(hosts)
         expr = F.when(cond, build(pattern)) if expr is None else expr.when(cond, build(pattern))
-    return expr if expr is not None else F.lit(None)
+    return expr if expr is not None else F.lit(None).cast(kind)
 
 
 def with_fields(lines: DataFrame, formats: dict[str, str], keep=ORIGIN + ("line",)) -> DataFrame:
@@ -41,12 +41,12 @@ def with_fields(lines: DataFrame, formats: dict[str, str], keep=ORIGIN + ("line"
     carry = tuple(keep) + tuple(c for c in ("line", "source_host") if c not in keep)
     stage1 = lines.select(
         *carry,
-        F.explode(F.array(_by_format(formats, host, lambda p: joined_groups(line, p)))).alias("_joined"),
+        F.explode(F.array(_by_format(formats, host, lambda p: joined_groups(line, p), "string"))).alias("_joined"),
     )
     joined = F.col("_joined")
     stage2 = stage1.select(
         *carry,
-        F.explode(F.array(_by_format(formats, host, lambda p: groups_from_joined(line, joined, p)))).alias(
+        F.explode(F.array(_by_format(formats, host, lambda p: groups_from_joined(line, joined, p), "array<string>"))).alias(
             "_groups"
         ),
     )

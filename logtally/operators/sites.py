@@ -103,6 +103,14 @@ def java_regex_valid(spark: SparkSession, pattern: str) -> bool:
         return False
 
 
+def _glob_valid(glob: str) -> bool:
+    try:
+        glob_to_regex(glob)
+        return True
+    except ValueError:
+        return False
+
+
 def read_sites(spark: SparkSession, site_profiles: DataFrame) -> list[Site]:
     """All configured sites, ordered by name, each marked valid or not."""
     return list(cached_config(site_profiles, "site_profiles", lambda: _read_sites(spark, site_profiles)))
@@ -121,7 +129,7 @@ def _read_sites(spark: SparkSession, site_profiles: DataFrame) -> list[Site]:
                 pattern=r["pattern"],
                 host_glob=r["host_glob"],
                 retention_days=int(retention),
-                valid=java_regex_valid(spark, r["pattern"]),
+                valid=java_regex_valid(spark, r["pattern"]) and _glob_valid(r["host_glob"]),
             )
         )
     return sites
@@ -135,7 +143,7 @@ def valid_sites(sites: list[Site], only: str | None = None) -> list[Site]:
     if not chosen:
         raise ValueError(f"site {only!r} is not configured")
     if not chosen[0].valid:
-        raise ValueError(f"site {only!r} has an invalid pattern {chosen[0].pattern!r}")
+        raise ValueError(f"site {only!r} has an invalid pattern {chosen[0].pattern!r} or host glob {chosen[0].host_glob!r}")
     return chosen
 
 
@@ -153,7 +161,7 @@ def validate_site_profiles(spark: SparkSession, site_profiles: DataFrame) -> Dat
     """One row per site: whether its pattern compiles, its glob and its retention."""
     sites = read_sites(spark, site_profiles)
     return spark.createDataFrame(
-        [(s.name, s.valid, s.host_glob, s.retention_days) for s in sites],
+        [(s.name, java_regex_valid(spark, s.pattern), s.host_glob, s.retention_days) for s in sites],
         "site string, pattern_valid boolean, host_glob string, retention_days int",
     )
 

@@ -574,8 +574,10 @@ def sampled_hourly_traffic(
     """Hourly traffic over a long period estimated from a seeded sample of requests."""
     from logtally.operators.approx import sampled_hourly
 
-    _, _, rows = _period_job_rows(spark, data_dir, site, timeframe, as_of)
-    return sampled_hourly(rows, fraction, seed)
+    ctx, sites, rows = _period_job_rows(spark, data_dir, site, timeframe, as_of)
+    label = REP.resolve(ctx, timeframe, as_of).label
+    groups = spark.createDataFrame([(s.name, label) for s in sites], "site string, period string")
+    return sampled_hourly(rows, fraction, seed, groups=groups)
 
 
 # ---------------------------------------------------------------- behaviour

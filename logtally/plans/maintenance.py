@@ -28,8 +28,9 @@ log = logging.getLogger(__name__)
 DONE_MARKER = "_DONE"
 
 
-def _marker(progress: str, site: str, day: dt.date) -> str:
-    return partition_path(progress, {"site": site, "log_date": day}) + "/" + DONE_MARKER
+def _marker(progress: str, site: str, day: dt.date, arrival: int) -> str:
+    """The marker of a site day names the newest delivery that its import covers."""
+    return partition_path(progress, {"site": site, "log_date": day}) + f"/{DONE_MARKER}-{arrival}"
 
 
 def _touch(ctx: JobContext, path: str) -> None:
@@ -39,14 +40,32 @@ def _touch(ctx: JobContext, path: str) -> None:
     fs.create(p, True).close()
 
 
-def mark_done(ctx: JobContext, progress: str, sites: list[Site], days: list[dt.date]) -> None:
-    for s in sites:
-        for d in days:
-            _touch(ctx, _marker(progress, s.name, d))
+def newest_arrivals(ctx: JobContext, sites: list[Site], days: list[dt.date]) -> dict[tuple[str, dt.date], int]:
+    """Arrival of the newest delivery per (site, day), in microseconds; days without deliveries are missing.
+
+    Take it before an import and pass it to ``mark_done`` after: a file that lands between is then not counted as imported.
+    """
+    if not sites or not days:
+        return {}
+    files = ctx.tables.log_files.where(F.col("log_date").between(min(days), max(days)))
+    newest = (
+        files.select("log_date", "arrived_at", F.explode(M.site_of_server(sites, F.col("source_host"))).alias("site"))
+        .groupBy("site", "log_date")
+        .agg(F.max(F.unix_micros("arrived_at")).alias("arrival"))
+    )
+    wanted = set(days)
+    return {(r["site"], r["log_date"]): r["arrival"] for r in newest.collect() if r["log_date"] in wanted}
 
 
-def completed_days(ctx: JobContext, progress: str, sites: list[Site], days: list[dt.date]) -> set:
-    return {(s.name, d) for s in sites for d in days if path_exists(ctx.spark, _marker(progress, s.name, d))}
+def mark_done(ctx: JobContext, progress: str, arrivals: dict[tuple[str, dt.date], int]) -> None:
+    """Mark imported site days as complete up to their newest delivery."""
+    for (site, day), arrival in arrivals.items():
+        _touch(ctx, _marker(progress, site, day, arrival))
+
+
+def completed_days(ctx: JobContext, progress: str, arrivals: dict[tuple[str, dt.date], int]) -> set:
+    """The site days whose newest delivery has been imported."""
+    return {(s, d) for (s, d), at in arrivals.items() if path_exists(ctx.spark, _marker(progress, s, d, at))}
 
 
 def backfill(
@@ -58,20 +77,23 @@ def backfill(
     progress: str,
     days_per_batch: int = 10,
 ) -> list[tuple[str, dt.date]]:
-    """Import every (site, day) of ``[first, last]`` that has no completion marker.
+    """Import every (site, day) of ``[first, last]`` whose newest delivery is not marked as imported.
+
+    A day without deliveries is never marked, so its files are imported once they arrive.
 
     Days go in batches; a batch's markers are written only after its
     partitions are in place, so a stop anywhere loses no day and a restart
     redoes only unfinished batches. Returns the pairs imported by this call.
     """
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    done = completed_days(ctx, progress, sites, days)
+    arrivals = newest_arrivals(ctx, sites, days)
+    done = completed_days(ctx, progress, arrivals)
     todo = [d for d in days if any((s.name, d) not in done for s in sites)]
     imported = []
     for i in range(0, len(todo), days_per_batch):
         batch = todo[i : i + days_per_batch]
         store.import_days(ctx, sites, batch, root)
-        mark_done(ctx, progress, sites, batch)
+        mark_done(ctx, progress, {pair: at for pair, at in arrivals.items() if pair[1] in batch})
         imported.extend((s.name, d) for s in sites for d in batch)
     return imported
 

@@ -27,24 +27,34 @@ def report_lines(long: DataFrame) -> DataFrame:
     )
 
 
-def publish(long: DataFrame, path: str) -> None:
-    """One TSV file per (site, report) under ``path``, lines in report order.
+def publish(long: DataFrame, path: str, sites: list[str]) -> None:
+    """One TSV file per (site, report) of ``sites`` under ``path``, lines in report order.
+
+    Files of other sites stay as they are; a report without rows becomes an empty file.
 
     All files come from one job: rows are hash-partitioned by (site, report),
     so each report's rows meet in exactly one task, and sorted by position
     there. Reports hold at most 50 rows, so no task receives much.
     """
+    from logtally.plans.storage import partition_path
+
     lines = report_lines(long)
-    n = max(1, min(200, lines.select("site", "report").distinct().count()))
+    filled = {(r["site"], r["report"]) for r in lines.select("site", "report").distinct().collect()}
     (
-        lines.repartition(n, "site", "report")
+        lines.repartition(max(1, len(filled)), "site", "report")
         .sortWithinPartitions("site", "report", "line_no")
         .select("site", "report", "line")
         .write.mode("overwrite")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("site", "report")
         .text(path)
     )
+    empty = long.sparkSession.createDataFrame([], "line string")
+    for site in sites:
+        for report in REPORT_LAYOUT:
+            if (site, report) not in filled:
+                empty.write.mode("overwrite").text(partition_path(path, {"site": site, "report": report}))
 
 
 def read_published(spark: SparkSession, path: str, site: str, report: str) -> DataFrame:

@@ -13,7 +13,7 @@ from logtally.operators.reports import all_reports
 from logtally.operators.sites import Site
 from logtally.plans import store
 from logtally.plans.context import JobContext
-from logtally.plans.maintenance import backfill, expire, mark_done
+from logtally.plans.maintenance import backfill, expire, mark_done, newest_arrivals
 from logtally.plans.publish import publish
 from logtally.schema import LONG_REPORT_COLUMNS
 
@@ -52,7 +52,7 @@ def report_period(
         )
         .select(*LONG_REPORT_COLUMNS)
     )
-    publish(stored, f"{published}/{period.timeframe}/{period.label}")
+    publish(stored, f"{published}/{period.timeframe}/{period.label}", [s.name for s in sites])
     return stored
 
 
@@ -66,8 +66,9 @@ def site_report_run(ctx: JobContext, site: str, timeframe: str, as_of: dt.date,
     period = resolve_period(timeframe, as_of)
     requests = store.requests_root(ctx, root)
     if timeframe == "daily":
+        arrivals = newest_arrivals(ctx, [s], [period.start])
         store.import_days(ctx, [s], [period.start], requests)
-        mark_done(ctx, store.progress_root(ctx, root), [s], [period.start])
+        mark_done(ctx, store.progress_root(ctx, root), arrivals)
     return report_period(
         ctx, [s], period, requests, store.reports_root(ctx, root), store.published_root(ctx, root)
     )
@@ -97,8 +98,9 @@ def all_sites_run(
     period = resolve_period(timeframe, as_of)
     requests = store.requests_root(ctx, root)
     if timeframe == "daily":
+        arrivals = newest_arrivals(ctx, sites, [period.start])
         store.import_days(ctx, sites, [period.start], requests)
-        mark_done(ctx, store.progress_root(ctx, root), sites, [period.start])
+        mark_done(ctx, store.progress_root(ctx, root), arrivals)
     elif catch_up:
         backfill(ctx, sites, period.start, period.end - dt.timedelta(days=1), requests, store.progress_root(ctx, root))
     stored = report_period(
