@@ -42,7 +42,7 @@ def _form(text: str | None) -> list[float]:
 
 
 def _terms(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    return np.log1p(ngram_counts(texts)), np.array([_form(t) for t in texts], np.float32).reshape(len(texts), -1)
+    return np.log1p(ngram_counts(texts)), np.array([_form(t) for t in texts], np.float32).reshape(len(texts), 5)
 
 
 @dataclass
