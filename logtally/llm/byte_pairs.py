@@ -2,7 +2,7 @@
 
 Each block of documents is cut into the pieces of a split pattern, and only its distinct pieces are encoded: a fold
 over a piece's bytes merges the neighbours of lowest rank until no pair has a rank, which the plan holds as a literal
-map. Decoding looks up each id's bytes in a literal list and joins them.
+map. Decoding joins the bytes of each id.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from logtally.llm.columns import let, literal
 
@@ -149,16 +151,20 @@ def encode(docs: DataFrame, ranks_file: str, pattern: str, key: str = "doc_id",
 
 
 def decoded(ids: Column, ranks_file: str) -> Column:
-    """The bytes that an array of ids stands for; none for an empty array."""
+    """The bytes that an array of ids stands for: their pieces, joined; none for an empty array."""
     ranks = read_ranks(ranks_file)
-    names = [""] * (max(ranks.values(), default=-1) + 1)
+    pieces = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
-        names[rank] = token.hex()
-    pieces = literal(names, "array<string>")
-    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), ""))
+        pieces[rank] = token
 
+    @F.pandas_udf("binary")
+    def joined(rows: pd.Series) -> pd.Series:
+        return rows.map(lambda row: b"".join(map(pieces.__getitem__, row.tolist())))
 
-def little_endian(ids: Column) -> Column:
+    return joined(ids)
+
+
+@F.pandas_udf(BinaryType())
+def little_endian(ids: pd.Series) -> pd.Series:
     """An array of ids as little-endian unsigned 32-bit numbers."""
-    turned = F.transform(ids, lambda i: F.lpad(F.hex(i), 8, "0"))
-    return F.unhex(F.array_join(F.transform(turned, lambda h: F.concat(F.substring(h, 7, 2), F.substring(h, 5, 2), F.substring(h, 3, 2), F.substring(h, 1, 2))), ""))
+    return ids.map(lambda row: row.astype("<u4").tobytes())
