@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logtally.functions.fields import bytes_from_text, integer_or_null, log_time_to_utc, nonempty
 from logtally.operators.deliveries import current_lines
 from logtally.operators.parse import parsed_lines
-from logtally.operators.sites import Site, read_server_formats, read_sites, site_of_host, valid_sites
+from logtally.operators.sites import Site, read_server_formats, site_of_host
 from logtally.sources.tables import LogTables
 
 REQUEST_FIELDS = (
@@ -51,25 +51,13 @@ def import_requests(
         formats = read_server_formats(tables.log_servers)
     servers = sorted({h for s in sites for h in s.servers(formats)})
     lines = current_lines(tables.log_lines, tables.log_files, start, end, servers)
-    parsed = parsed_lines(lines, formats)
+    return claimed_requests(parsed_lines(lines, formats), sites, formats).select(*IMPORT_COLUMNS)
+
+
+def claimed_requests(parsed: DataFrame, sites: list[Site], formats: dict[str, str]) -> DataFrame:
+    """Typed requests of parsed lines, one row for each site that claims the line."""
     claimed = parsed.select(
         "*",
         F.explode(site_of_host(sites, F.col("server_name"), F.col("source_host"), formats)).alias("site"),
     )
-    return typed_requests(claimed).select(*IMPORT_COLUMNS)
-
-
-def import_site_day(tables: LogTables, site: str, day) -> DataFrame:
-    """One site's requests for one file day; fails on an unknown or invalid site."""
-    from logtally.operators.periods import as_date
-    import datetime as dt
-
-    day = as_date(day)
-    chosen = valid_sites(read_sites(tables.spark, tables.site_profiles), only=site)
-    return import_requests(tables, chosen, day, day + dt.timedelta(days=1))
-
-
-def import_all_sites(tables: LogTables, start=None, end=None) -> DataFrame:
-    """Requests of every valid site; sites with invalid patterns contribute nothing."""
-    sites = valid_sites(read_sites(tables.spark, tables.site_profiles))
-    return import_requests(tables, sites, start, end)
+    return typed_requests(claimed)

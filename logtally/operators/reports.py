@@ -122,15 +122,18 @@ def top_50_pages_by_timetaken(requests: DataFrame, by=BY, k: int = TOP_K) -> Dat
 def all_reports(requests: DataFrame, sites: list[Site], by=BY, k: int = TOP_K) -> DataFrame:
     """The seven reports in one long table: ``by``, report, position, label and measures.
 
-    One scan and one shuffle aggregate all four keys at once (each request
-    fans out to its hour, client, referrer and page rows before the partial
-    aggregation); one more small shuffle ranks every report with a single
-    window. ``position`` follows report order; the hourly report is ordered
-    by hour with the null hour last. ``k`` must be at least 25 so that the
-    hourly report (24 hours and the null hour) is never cut.
+    One scan and one shuffle aggregate all four keys at once; one more small
+    shuffle ranks every report with a single window.
+    """
+    return ranked_reports(key_totals(requests, by), sites, by, k)
+
+
+def key_totals(requests: DataFrame, by=BY) -> DataFrame:
+    """Requests, bytes and service time of every hour, client, referrer and page.
+
+    Each request fans out to its four rows before the partial aggregation.
+    Totals of short periods add up to those of longer ones.
     """
-    if k < 25:
-        raise ValueError("k must be at least 25 to keep the whole hourly report")
     keyed = requests.select(
         *by,
         "remote_addr",
@@ -145,11 +148,22 @@ def all_reports(requests: DataFrame, sites: list[Site], by=BY, k: int = TOP_K) -
             )
         ).alias("_k"),
     ).select(*by, "remote_addr", "bytes", "time_taken", "_k.dim", "_k.label")
-    agg = keyed.groupBy(*by, "dim", "label").agg(
+    return keyed.groupBy(*by, "dim", "label").agg(
         F.count("remote_addr").alias("num_requests"),
         F.sum("bytes").alias("num_bytes"),
         F.sum("time_taken").alias("_time"),
     )
+
+
+def ranked_reports(totals: DataFrame, sites: list[Site], by=BY, k: int = TOP_K) -> DataFrame:
+    """The seven reports from ``key_totals``.
+
+    ``position`` follows report order; the hourly report is ordered by hour
+    with the null hour last. ``k`` must be at least 25 so that the hourly
+    report (24 hours and the null hour) is never cut.
+    """
+    if k < 25:
+        raise ValueError("k must be at least 25 to keep the whole hourly report")
     dim = F.col("dim")
     site_col = F.col("site") if "site" in by else F.lit(None)
     external = F.col("label").isNotNull() & ~internal_referrer(sites, site_col, F.col("label"))
@@ -181,7 +195,7 @@ def all_reports(requests: DataFrame, sites: list[Site], by=BY, k: int = TOP_K) -
             for name, cond, rank_by, kept in specs
         ]
     )
-    fanned = agg.select(*by, "label", F.explode(F.array_compact(entries)).alias("_r")).select(
+    fanned = totals.select(*by, "label", F.explode(F.array_compact(entries)).alias("_r")).select(
         *by, "_r.report", "label", "_r.rank_by", "_r.num_requests", "_r.num_bytes", "_r.avg_time"
     )
     w = Window.partitionBy(*by, "report").orderBy(F.desc_nulls_last("rank_by"), F.asc_nulls_last("label"))

@@ -22,13 +22,16 @@ from logtally.operators import parse as P
 from logtally.operators import reports as R
 from logtally.operators import series as SER
 from logtally.operators.deliveries import latest_file_deliveries as _latest
-from logtally.operators.importer import IMPORT_COLUMNS, import_requests
+from logtally.operators.importer import IMPORT_COLUMNS, REQUEST_FIELDS, claimed_requests, import_requests
 from logtally.operators.joins import spread
+from logtally.operators.sites import Site, java_regex_valid
 from logtally.operators.sites import validate_site_profiles as _validate
 from logtally.plans import reporting as REP
 from logtally.plans import store
 from logtally.plans.context import job_context
-from logtally.schema import LONG_REPORT_COLUMNS
+from logtally.plans.storage import read_table, replace_partitions
+from logtally.schema import LONG_REPORT_COLUMNS, SKIPPED_SITES_SCHEMA
+from logtally.sources.raw_files import scan_log_files
 
 DEFAULT_TIMEFRAME = "weekly"
 
@@ -105,6 +108,71 @@ def import_all_sites_day(spark: SparkSession, data_dir: str, day=None, warehouse
     )
 
 
+def _skip_reason(spark: SparkSession, s: Site) -> str:
+    """Why a site can't be imported: its pattern, or else its host glob."""
+    return "host_glob" if java_regex_valid(spark, s.pattern) else "pattern"
+
+
+def import_all_sites_day_report(spark: SparkSession, data_dir: str, day=None, warehouse: str | None = None) -> DataFrame:
+    """Import one file day for every site and list the sites that were left out, with the reason.
+
+    If the import of all sites in one pass fails, each is imported by itself, so
+    that one site's failure changes nothing for the others. The list is kept as
+    a table; a rerun replaces its rows of that day.
+    """
+    ctx = job_context(spark, data_dir)
+    day = ctx.as_of(day) if day is not None else ctx.latest_day()
+    root, skipped_root = store.requests_root(ctx, warehouse), store.skipped_root(ctx, warehouse)
+    skipped = [(s, _skip_reason(spark, s), None) for s in ctx.sites if not s.valid]
+    try:
+        store.import_days(ctx, ctx.valid_sites(), [day], root)
+    except Exception:
+        log.exception("importing all sites at once failed; importing them one by one")
+        for s in ctx.valid_sites():
+            try:
+                store.import_days(ctx, [s], [day], root)
+            except Exception as e:
+                skipped.append((s, "failed", str(e)))
+    rows = [(s.name, reason, s.pattern, s.host_glob, detail, day) for s, reason, detail in skipped]
+    replace_partitions(spark.createDataFrame(rows, SKIPPED_SITES_SCHEMA), skipped_root, ("log_date",), [{"log_date": day}], SKIPPED_SITES_SCHEMA)
+    stored = read_table(spark, skipped_root, SKIPPED_SITES_SCHEMA).where(F.col("log_date") == F.lit(day))
+    return stored.select("site", "log_date", "reason", "pattern", "host_glob", "detail")
+
+
+def import_log_files(
+    spark: SparkSession, data_dir: str, logs: str, first=None, last=None, warehouse: str | None = None
+) -> DataFrame:
+    """Import the gzip log files under ``logs`` (``<server>/<file>``) for the days ``[first, last]``.
+
+    Sites and servers come from the dataset's configuration; the requests come
+    from the files alone. Days default to the span of the delivered files. A
+    rerun replaces these days and no others. Returns the stored rows.
+    """
+    ctx = job_context(spark, data_dir)
+    first = ctx.as_of(first) if first is not None else ctx.first_day()
+    last = ctx.as_of(last) if last is not None else ctx.latest_day()
+    for s in ctx.sites:
+        if not s.valid:
+            log.warning("site %s skipped: invalid %s", s.name, _skip_reason(spark, s))
+    sites = ctx.valid_sites()
+    lines = P.parsed_lines(scan_log_files(spark, logs, first, last), ctx.formats, keep=("source_host", "log_date", "file_name"))
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    root = store.requests_root(ctx, warehouse)
+    store.write_requests(claimed_requests(lines, sites, ctx.formats), root, [(s.name, d) for s in sites for d in days])
+    stored = store.read_requests(ctx, root, [s.name for s in sites], first, last + dt.timedelta(days=1))
+    return stored.select("site", "log_date", "source_host", "file_name", *REQUEST_FIELDS)
+
+
+def site_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and day: the servers that sent no log file, files sent too late, and requests found."""
+    from logtally.operators.coverage import site_day_coverage as coverage
+
+    ctx = job_context(spark, data_dir)
+    return coverage(
+        ctx.tables.log_files, _all_days_requests(ctx), ctx.valid_sites(), ctx.formats, ctx.first_day(), ctx.latest_day()
+    )
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -403,6 +471,19 @@ def apply_retention(
     return spark.createDataFrame(expired, "site string, log_date date, num_rows bigint")
 
 
+def page_changes_report(
+    spark: SparkSession, data_dir: str, timeframe: str = DEFAULT_TIMEFRAME, as_of=None
+) -> DataFrame:
+    """Every page's requests, bytes and service time beside those of the period before, for every site."""
+    from logtally.operators.pages import page_changes
+
+    ctx = job_context(spark, data_dir)
+    period = REP.resolve(ctx, timeframe, as_of)
+    before = REP.resolve(ctx, timeframe, period.start)
+    rows = _history(ctx, before.start, period.end).where(F.col("site").isin([s.name for s in ctx.valid_sites()]))
+    return page_changes(rows, period.start, period.label)
+
+
 # ---------------------------------------------------------------- runs
 
 
@@ -583,6 +664,20 @@ def sampled_hourly_traffic(
 # ---------------------------------------------------------------- behaviour
 
 
+def site_visits(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Each visitor's requests grouped into visits, for every site, over the stored requests of all file days."""
+    from logtally.operators.visits import site_visits as visits
+
+    return visits(backfill_import(spark, data_dir, warehouse=warehouse))
+
+
+def broken_links_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Each site's missing pages with the pages that link to them, over the stored requests of all file days."""
+    from logtally.operators.pages import broken_links
+
+    return broken_links(backfill_import(spark, data_dir, warehouse=warehouse), job_context(spark, data_dir).valid_sites())
+
+
 def internal_link_rank(
     spark: SparkSession, data_dir: str, site: str | None = None, timeframe: str = DEFAULT_TIMEFRAME, as_of=None
 ) -> DataFrame:

@@ -88,7 +88,7 @@ def backfill(
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     arrivals = newest_arrivals(ctx, sites, days)
     done = completed_days(ctx, progress, arrivals)
-    todo = [d for d in days if any((s.name, d) not in done for s in sites)]
+    todo = sorted({d for _, d in arrivals.keys() - done})
     imported = []
     for i in range(0, len(todo), days_per_batch):
         batch = todo[i : i + days_per_batch]

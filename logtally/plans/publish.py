@@ -65,3 +65,33 @@ def read_published(spark: SparkSession, path: str, site: str, report: str) -> Da
     ordered = df.select(F.monotonically_increasing_id().alias("_i"), F.col("value").alias("line"))
     w = Window.orderBy("_i")
     return ordered.select(F.row_number().over(w).cast("int").alias("line_no"), "line")
+
+
+def read_published_reports(spark: SparkSession, path: str, period: str) -> DataFrame:
+    """All report files under ``path`` as one typed table in the long report layout.
+
+    ``path`` is the folder that ``publish`` wrote for ``period``. Each report's
+    fields follow its own order; measures that it lacks are null, and so are
+    empty fields. Empty files give no rows.
+    """
+    lines = spark.read.schema("value string, site string, report string").option("lineSep", "\n").text(path)
+    numbered = lines.withColumn("_i", F.monotonically_increasing_id())
+    order = Window.partitionBy("site", "report").orderBy("_i")
+    fields = F.split("value", "\t", -1)
+
+    def measure(name: str) -> Column:
+        found = [
+            F.when(F.col("report") == report, F.get(fields, measures.index(name) + 1))
+            for report, (_, measures, _) in REPORT_LAYOUT.items()
+            if name in measures
+        ]
+        return F.nullif(F.coalesce(*found), F.lit("")).cast("bigint").alias(name)
+
+    return numbered.select(
+        "site",
+        F.lit(period).alias("period"),
+        "report",
+        F.row_number().over(order).cast("int").alias("position"),
+        F.nullif(F.get(fields, 0), F.lit("")).alias("label"),
+        *[measure(name) for name in ("num_requests", "num_bytes", "avg_time")],
+    )

@@ -36,6 +36,10 @@ def published_root(ctx: JobContext, warehouse: str | None = None) -> str:
     return ctx.root(warehouse) + "/published"
 
 
+def skipped_root(ctx: JobContext, warehouse: str | None = None) -> str:
+    return ctx.root(warehouse) + "/skipped_sites"
+
+
 def progress_root(ctx: JobContext, warehouse: str | None = None) -> str:
     return ctx.root(warehouse) + "/progress"
 
@@ -46,7 +50,8 @@ def _table_columns(schema) -> list[str]:
 
 def write_requests(rows: DataFrame, root: str, targets: list[tuple[str, dt.date]]) -> None:
     """Replace the (site, log_date) partitions in ``targets`` with ``rows``."""
-    staged = rows.select(*_table_columns(REQUESTS_SCHEMA)).checkpoint(eager=True)
+    columns = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in REQUESTS_SCHEMA.fields]
+    staged = rows.select(*columns).checkpoint(eager=True)
     replace_partitions(
         staged,
         root,

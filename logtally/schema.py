@@ -28,11 +28,13 @@ REQUEST_FIELDS_SCHEMA = _s(
     ("bytes", LongType()),
 )
 
-# The request table: partitioned by site and file day; rows keep their origin.
+# The request table: partitioned by site and file day; rows keep their origin:
+# delivery and line, or the file's name when they were read from log files.
 REQUESTS_SCHEMA = _s(
     ("source_host", StringType()),
     ("delivery_id", LongType()),
     ("line_no", IntegerType()),
+    ("file_name", StringType()),
     *[(f.name, f.dataType) for f in REQUEST_FIELDS_SCHEMA.fields],
     ("site", StringType()),
     ("log_date", DateType()),
@@ -59,6 +61,16 @@ REPORTS_SCHEMA = _s(
     ("period", StringType()),
 )
 
+# Sites that a day's import left out, partitioned by that day.
+SKIPPED_SITES_SCHEMA = _s(
+    ("site", StringType()),
+    ("reason", StringType()),
+    ("pattern", StringType()),
+    ("host_glob", StringType()),
+    ("detail", StringType()),
+    ("log_date", DateType()),
+)
+
 LONG_REPORT_COLUMNS = (
     "site",
     "period",
