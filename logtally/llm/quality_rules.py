@@ -31,7 +31,7 @@ RULES = (
     Rule("few_words", "n_words < 50"),
     Rule("repeated_phrases", "100 * n_repeat_words > 50 * n_words"),
     Rule("symbols", "10 * n_symbols > n_words"),
-    Rule("duplicate_lines", "10 * n_dup_lines > 3 * n_lines"),
+    Rule("duplicate_lines", "2 * n_dup_lines > n_lines"),
     Rule("word_length", "word_chars < 2 * n_words OR word_chars > 15 * n_words"),
     Rule("capitals", "10 * n_capitals > 3 * word_chars"),
 )
