@@ -4,12 +4,13 @@ Every window of 100 bytes elects one of its 16-byte grams, the one of least hash
 The suffixes at these grams are sorted by what follows, in a family of arrays of geometric sizes: each new batch
 becomes an array, is merge-scanned against the existing ones, and arrays of equal size merge. Each task finds its own
 repeats so, and passes on one place for each passage; a sort over all tasks' places finds the rest. Where only part of
-a passage repeats, the same is done once more with its single windows.
+a passage repeats, its bytes follow, and its single windows are sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,9 @@ CHUNK, LOW = 1 << 20, np.uint64((1 << 24) - 1)
 #: Places in a new batch of a family.
 BATCH = 1 << 17
 MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-PLACES = "gram long, passage long, left int, right int, doc long, start long, stop long, later boolean"
+PLACES = "gram long, passage long, left int, right int, doc long, start long, stop long, at long, later boolean"
+#: A stretch of text whose windows elected the gram; `start` is its place in the document.
+STRETCHES = "gram long, doc long, start long, data binary"
 
 
 def elected(data: bytes) -> Iterator[tuple[int, int, int, int]]:
@@ -89,7 +92,7 @@ def _places(batches: Iterator[list[tuple[int, ...]]]) -> Iterator[pd.DataFrame]:
     family, waiting = Family(), []
 
     def settle() -> pd.DataFrame:
-        gram, passage, left, right, doc, start, stop = np.array(waiting, np.int64).reshape(-1, 7).T
+        gram, passage, left, right, doc, start, stop, at = np.array(waiting, np.int64).reshape(-1, 8).T
         waiting.clear()
         later = family.add(passage, doc, start)
         # Repeats that follow each other in a document become one row, dealt by document.
@@ -98,7 +101,7 @@ def _places(batches: Iterator[list[tuple[int, ...]]]) -> Iterator[pd.DataFrame]:
         ends = np.r_[opens[1:], len(doc)][: len(opens)] - 1
         alone = later[opens]
         key = np.where(alone, doc[opens] * np.int64(0x9E3779B97F4A7C1) + start[opens], gram[opens])
-        return pd.DataFrame({"gram": key, "passage": passage[opens], "left": left[opens].astype(np.int32), "right": right[opens].astype(np.int32), "doc": doc[opens], "start": start[opens], "stop": stop[ends], "later": alone})
+        return pd.DataFrame({"gram": key, "passage": passage[opens], "left": left[opens].astype(np.int32), "right": right[opens].astype(np.int32), "doc": doc[opens], "start": start[opens], "stop": stop[ends], "at": at[opens], "later": alone})
 
     for rows in batches:
         waiting += rows
@@ -109,7 +112,11 @@ def _places(batches: Iterator[list[tuple[int, ...]]]) -> Iterator[pd.DataFrame]:
 
 
 def _settled(places: DataFrame) -> DataFrame:
-    """The places that repeat an earlier one (`later`), and those that others resemble only in part."""
+    """The places that repeat an earlier one (`later`), and those that others resemble only in part.
+
+    A window reaches `SIDE` bytes to the left of its gram or else to the right, so it can only repeat where another
+    passage has the same text on that side: start and stop leave out the windows that can't.
+    """
     dealt = places.repartition("gram")
     earliest = F.first(F.struct("doc", "start")).over(Window.partitionBy("gram", "passage").orderBy("doc", "start"))
 
@@ -118,8 +125,23 @@ def _settled(places: DataFrame) -> DataFrame:
         return F.min("passage").over(group) != F.max("passage").over(group)
 
     told = dealt.withColumn("later", F.col("later") | (F.struct("doc", "start") > earliest))
-    told = told.withColumn("partly", differ("left") | differ("right"))
-    return told.where("later OR partly").select("doc", "start", "stop", "later").checkpoint()
+    told = told.withColumn("on_left", F.col("later") | differ("left")).withColumn("on_right", F.col("later") | differ("right"))
+    middle = F.col("at") - SIDE + 1
+    start = F.when(F.col("on_left"), F.col("start")).otherwise(F.greatest("start", middle))
+    stop = F.when(F.col("on_right"), F.col("stop")).otherwise(F.least("stop", middle))
+    return told.select("gram", "doc", start.alias("start"), stop.alias("stop"), "later").where("start < stop").checkpoint()
+
+
+def _repeated_parts(stretches: DataFrame) -> DataFrame:
+    """(doc, start, stop): the runs of windows in these stretches that also start earlier."""
+    each = stretches.repartition("gram").select("*", F.explode(F.sequence(F.lit(0), F.length("data") - LENGTH)).alias("skip"))
+    each = each.select("gram", "doc", "start", (F.col("start") + F.col("skip")).alias("at"), F.xxhash64(F.substring("data", F.col("skip") + 1, F.lit(LENGTH))).alias("window"))
+    earliest = F.first(F.struct("doc", "at")).over(Window.partitionBy("gram", "window").orderBy("doc", "at"))
+    later = each.withColumn("earliest", earliest).where(F.struct("doc", "at") > F.col("earliest"))
+    found = later.groupBy("gram", "doc", "start").agg(F.sort_array(F.collect_list("at")).alias("at"))
+    opens = F.filter("at", lambda at, i: ~F.get("at", i - 1).eqNullSafe(at - 1))
+    ends = F.filter("at", lambda at, i: ~F.get("at", i + 1).eqNullSafe(at + 1))
+    return found.select("doc", F.inline(F.arrays_zip(opens.alias("start"), F.transform(ends, lambda at: at + 1).alias("stop"))))
 
 
 @F.pandas_udf(BinaryType())
@@ -129,8 +151,8 @@ def _packed(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: pack((text or "").encode("utf-8", "replace")))
 
 
-def _spans(places: DataFrame) -> DataFrame:
-    return places.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+def _spans(places: DataFrame, *columns: str) -> DataFrame:
+    return places.groupBy("doc").agg(F.collect_list(F.struct("start", "stop", *columns)).alias("spans"))
 
 
 def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -149,28 +171,27 @@ def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text") -
                         (
                             gram, xxhash.xxh64_intdigest(data[a : b + LENGTH - 1]) - (1 << 63),
                             xxhash.xxh32_intdigest(data[max(at - SIDE, 0) : at]) & 0xFFFF, xxhash.xxh32_intdigest(data[at + GRAM : at + GRAM + SIDE]) & 0xFFFF,
-                            doc, a, b,
+                            doc, a, b, at,
                         )
                         for gram, at, a, b in elected(data)
                     ]
 
         yield from _places(rows())
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def rows() -> Iterator[list[tuple[int, ...]]]:
+    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def rows() -> Iterator[tuple[int, int, int, bytes]]:
             unpack = zstandard.ZstdDecompressor().decompress
             for batch in batches:
                 for doc, value, spans in zip(batch["doc"], batch["packed"], batch["spans"]):
                     data = unpack(value)
-                    for span in spans:
-                        names = [xxhash.xxh3_128_intdigest(data[at : at + LENGTH]) for at in range(span["start"], span["stop"])]
-                        yield [((name >> 64) - (1 << 63), (name & (1 << 64) - 1) - (1 << 63), 0, 0, doc, at, at + 1) for at, name in enumerate(names, span["start"])]
+                    yield from ((s["gram"], doc, s["start"], data[s["start"] : s["stop"] + LENGTH - 1]) for s in spans)
 
-        yield from _places(rows())
+        for some in batched(rows(), BATCH >> 3):
+            yield pd.DataFrame(some, columns=["gram", "doc", "start", "data"])
 
     whole = _settled(texts.mapInPandas(passages, PLACES))
-    single = _settled(texts.select("doc", _packed("text").alias("packed")).join(_spans(whole.where("NOT later")), "doc").mapInPandas(windows, PLACES))
-    return _spans(whole.where("later").union(single.where("later")))
+    parts = texts.select("doc", _packed("text").alias("packed")).join(_spans(whole.where("NOT later"), "gram"), "doc").mapInPandas(stretches, STRETCHES)
+    return _spans(whole.where("later").select("doc", "start", "stop").union(_repeated_parts(parts)))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -128,20 +128,35 @@ def test_byte_pairs_match_the_library_and_decode(docs, none):
     assert byte_pairs.encode(none, path, SPLIT).count() == 0
 
 
-def test_repeats_go_and_first_places_stay(docs, none):
-    seen, want = set(), {}
-    for k, text in enumerate(TEXTS):
+def without_later_strings(texts: dict[int, str | None]) -> dict[int, bytes]:
+    """What is left of each text if every byte goes that a 100-byte string seen before covers."""
+    seen, kept = set(), {}
+    for k, text in sorted(texts.items()):
         data = (text or "").encode()
         gone = set()
         for at in range(len(data) - 99):
             if data[at : at + 100] in seen:
                 gone.update(range(at, at + 100))
             seen.add(data[at : at + 100])
-        want[k] = bytes(c for i, c in enumerate(data) if i not in gone)
-    assert {r.row.doc_id: bytes(r.kept) for r in repeats.without_repeats(docs).collect()} == want
+        kept[k] = bytes(c for i, c in enumerate(data) if i not in gone)
+    return kept
+
+
+def test_repeats_go_and_first_places_stay(docs, none):
+    assert {r.row.doc_id: bytes(r.kept) for r in repeats.without_repeats(docs).collect()} == without_later_strings(dict(enumerate(TEXTS)))
     assert repeats.without_repeats(none).count() == 0
 
 
+def test_repeats_that_start_or_end_anywhere(spark):
+    draw, source = random.Random(5), prose(9, 400)
+    texts = {}
+    for k in range(60):
+        cuts = [(at, at + draw.randrange(60, 260)) for at in draw.choices(range(len(source)), k=4)]
+        texts[k] = draw.choice(["", " ", "ä"]).join(source[a:b] for a, b in cuts)
+    rows = spark.createDataFrame([(k, text) for k, text in texts.items()], "doc_id long, text string").repartition(5)
+    assert {r.row.doc_id: bytes(r.kept) for r in repeats.without_repeats(rows).collect()} == without_later_strings(texts)
+
+
 def test_token_files_are_counted_across_blocks(spark, tmp_path):
     end, files = 9, {"a.bin": [1, 2, 9, 9, 3, 4, 5, 6, 7, 9], "b.bin": [1] * 20, "c.bin": [], "d.bin": [9]}
     for name, ids in files.items():
