@@ -30,8 +30,10 @@ CHUNK, LOW = 1 << 20, np.uint64((1 << 24) - 1)
 BATCH = 1 << 17
 MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 PLACES = "gram long, passage long, left int, right int, doc long, start long, stop long, at long, later boolean"
-#: A stretch of text whose windows elected the gram; `start` is its place in the document.
-STRETCHES = "gram long, doc long, start long, data binary"
+#: Windows that start within so many bytes, counted from their gram, are dealt out as one stretch of text.
+STEP = 17
+#: `core` names the bytes that all windows of a stretch share, and `start` is its place in the document.
+STRETCHES = "core long, doc long, start long, data binary"
 
 
 def elected(data: bytes) -> Iterator[tuple[int, int, int, int]]:
@@ -129,16 +131,16 @@ def _settled(places: DataFrame) -> DataFrame:
     middle = F.col("at") - SIDE + 1
     start = F.when(F.col("on_left"), F.col("start")).otherwise(F.greatest("start", middle))
     stop = F.when(F.col("on_right"), F.col("stop")).otherwise(F.least("stop", middle))
-    return told.select("gram", "doc", start.alias("start"), stop.alias("stop"), "later").where("start < stop").checkpoint()
+    return told.select("doc", start.alias("start"), stop.alias("stop"), "at", "later").where("start < stop").checkpoint()
 
 
 def _repeated_parts(stretches: DataFrame) -> DataFrame:
-    """(doc, start, stop): the runs of windows in these stretches that also start earlier."""
-    each = stretches.repartition("gram").select("*", F.explode(F.sequence(F.lit(0), F.length("data") - LENGTH)).alias("skip"))
-    each = each.select("gram", "doc", "start", (F.col("start") + F.col("skip")).alias("at"), F.xxhash64(F.substring("data", F.col("skip") + 1, F.lit(LENGTH))).alias("window"))
-    earliest = F.first(F.struct("doc", "at")).over(Window.partitionBy("gram", "window").orderBy("doc", "at"))
+    """(doc, start, stop): the runs of windows in these stretches that also start earlier. Equal windows have equal cores."""
+    each = stretches.repartition("core").select("*", F.explode(F.sequence(F.lit(0), F.length("data") - LENGTH)).alias("skip"))
+    each = each.select("core", "doc", "start", (F.col("start") + F.col("skip")).alias("at"), F.xxhash64(F.substring("data", F.col("skip") + 1, F.lit(LENGTH))).alias("window"))
+    earliest = F.first(F.struct("doc", "at")).over(Window.partitionBy("core", "window").orderBy("doc", "at"))
     later = each.withColumn("earliest", earliest).where(F.struct("doc", "at") > F.col("earliest"))
-    found = later.groupBy("gram", "doc", "start").agg(F.sort_array(F.collect_list("at")).alias("at"))
+    found = later.groupBy("core", "doc", "start").agg(F.sort_array(F.collect_list("at")).alias("at"))
     opens = F.filter("at", lambda at, i: ~F.get("at", i - 1).eqNullSafe(at - 1))
     ends = F.filter("at", lambda at, i: ~F.get("at", i + 1).eqNullSafe(at + 1))
     return found.select("doc", F.inline(F.arrays_zip(opens.alias("start"), F.transform(ends, lambda at: at + 1).alias("stop"))))
@@ -184,13 +186,18 @@ def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text") -
             for batch in batches:
                 for doc, value, spans in zip(batch["doc"], batch["packed"], batch["spans"]):
                     data = unpack(value)
-                    yield from ((s["gram"], doc, s["start"], data[s["start"] : s["stop"] + LENGTH - 1]) for s in spans)
+                    for span in spans:
+                        for last in range(span["at"], span["start"] - 1, -STEP):
+                            a, b = max(span["start"], last - STEP + 1), min(span["stop"], last + 1)
+                            if a < b:
+                                core = xxhash.xxh64_intdigest(data[last : last - STEP + 1 + LENGTH]) - (1 << 63)
+                                yield core, doc, a, data[a : b + LENGTH - 1]
 
         for some in batched(rows(), BATCH >> 3):
-            yield pd.DataFrame(some, columns=["gram", "doc", "start", "data"])
+            yield pd.DataFrame(some, columns=["core", "doc", "start", "data"])
 
     whole = _settled(texts.mapInPandas(passages, PLACES))
-    parts = texts.select("doc", _packed("text").alias("packed")).join(_spans(whole.where("NOT later"), "gram"), "doc").mapInPandas(stretches, STRETCHES)
+    parts = texts.select("doc", _packed("text").alias("packed")).join(_spans(whole.where("NOT later"), "at"), "doc").mapInPandas(stretches, STRETCHES)
     return _spans(whole.where("later").select("doc", "start", "stop").union(_repeated_parts(parts)))
 
 
