@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.fields import utc_hour
@@ -118,54 +118,47 @@ def hourly_anomalies(requests: DataFrame, z: float = 4.0, min_history: int = 3)
     )
 
 
-def daily_forecast(totals: DataFrame, horizon: int = 7, window_days: int = 56) -> DataFrame:
-    """Forecast daily requests and bytes for ``horizon`` days after each site's last day.
+def daily_forecast(totals: DataFrame, horizon: int = 7, half_life: float = 10.0) -> DataFrame:
+    """Forecast daily requests and bytes for the ``horizon`` days after the last day of all sites.
 
-    Model per site: a least-squares linear trend over the last ``window_days``
-    days (missing days count as zero) times a weekday factor (the weekday's
-    mean over the overall mean in that window). Fitting is Spark's
-    ``regr_slope`` and ``regr_intercept`` aggregates, grouped by site.
+    Model per site: a least-squares line over its whole history times a weekday
+    factor (the weekday's mean over the overall mean). A day counts half as much
+    as one ``half_life`` days after it, so that a change of level wears off.
+    Days without traffic count as zero, also at the end of a site's history.
     """
     span = totals.groupBy("site").agg(F.min("log_date").alias("first"), F.max("log_date").alias("last"))
-    cal = span.select(
+    span = span.withColumn("last", F.max("last").over(Window.partitionBy()))
+    days = span.select("site", "last", F.explode(F.sequence("first", "last")).alias("log_date"))
+    daily = days.join(totals, ["site", "log_date"], "left").select(
         "site",
         "last",
-        F.explode(
-            F.sequence(F.greatest("first", F.date_sub("last", window_days - 1)), F.col("last"))
-        ).alias("log_date"),
-    )
-    daily = cal.join(totals.select("site", "log_date", "num_requests", "num_bytes"), ["site", "log_date"], "left").select(
-        "site",
-        "last",
-        "log_date",
         F.datediff("log_date", "last").cast("double").alias("t"),
         F.dayofweek("log_date").alias("weekday"),
-        F.coalesce("num_requests", F.lit(0)).cast("double").alias("req"),
-        F.coalesce("num_bytes", F.lit(0)).cast("double").alias("byt"),
+        *[F.coalesce(c, F.lit(0)).cast("double").alias(c) for c in ("num_requests", "num_bytes")],
     )
+    daily = daily.withColumn("w", F.pow(F.lit(2.0), F.col("t") / half_life))
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("w") * value) / F.sum("w")
+
+    t = F.col("t")
+    measures = {"num_requests": "est_requests", "num_bytes": "est_bytes"}
     fit = daily.groupBy("site", "last").agg(
-        F.regr_slope("req", "t").alias("a_req"),
-        F.regr_intercept("req", "t").alias("b_req"),
-        F.regr_slope("byt", "t").alias("a_byt"),
-        F.regr_intercept("byt", "t").alias("b_byt"),
-        F.avg("req").alias("m_req"),
-        F.avg("byt").alias("m_byt"),
-    )
-    season = daily.groupBy("site", "weekday").agg(F.avg("req").alias("w_req"), F.avg("byt").alias("w_byt"))
-    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")).withColumn(
-        "forecast_date", F.date_add("last", F.col("horizon"))
+        mean(t).alias("t"),
+        mean(t * t).alias("tt"),
+        *[mean(F.col(m)).alias(m) for m in measures],
+        *[mean(t * F.col(m)).alias(f"t_{m}") for m in measures],
     )
-    joined = ahead.withColumn("weekday", F.dayofweek("forecast_date")).join(season, ["site", "weekday"], "left")
+    usual = daily.groupBy("site", "weekday").agg(*[mean(F.col(m)).alias(f"usual_{m}") for m in measures])
+    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    ahead = ahead.withColumn("forecast_date", F.date_add("last", F.col("horizon"))).withColumn("weekday", F.dayofweek("forecast_date"))
 
-    def predict(a, b, m, wm):
-        trend = F.coalesce(F.col(b), F.col(m)) + F.coalesce(F.col(a), F.lit(0.0)) * F.col("horizon")
-        factor = F.when(F.col(m) > 0, F.coalesce(F.col(wm), F.col(m)) / F.col(m)).otherwise(F.lit(1.0))
-        return F.round(F.greatest(trend * factor, F.lit(0.0)), 1)
+    def predict(m: str) -> Column:
+        level = F.col(m)
+        slope = F.coalesce(F.try_divide(F.col(f"t_{m}") - t * level, F.col("tt") - t * t), F.lit(0.0))
+        factor = F.coalesce(F.try_divide(F.col(f"usual_{m}"), level), F.lit(1.0))
+        return F.round(F.greatest((level + slope * (F.col("horizon") - t)) * factor, F.lit(0.0)), 1)
 
-    return joined.select(
-        "site",
-        "forecast_date",
-        F.col("horizon").cast("int").alias("horizon"),
-        predict("a_req", "b_req", "m_req", "w_req").alias("est_requests"),
-        predict("a_byt", "b_byt", "m_byt", "w_byt").alias("est_bytes"),
+    return ahead.join(usual, ["site", "weekday"], "left").select(
+        "site", "forecast_date", F.col("horizon").cast("int").alias("horizon"), *[predict(m).alias(name) for m, name in measures.items()]
     )

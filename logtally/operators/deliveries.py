@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.operators.joins import join_checked, spread
-
 
 def latest_file_deliveries(log_files: DataFrame) -> DataFrame:
     """One row per (source_host, file_name): the latest copy by arrival.
@@ -49,7 +47,7 @@ def current_lines(
     """Lines of the latest copy of each file, for file days in ``[start, end)``.
 
     Day and server filters reach both Parquet scans; the chosen delivery ids are
-    a semi-join side that is broadcast only after its size is checked.
+    a semi-join side that Spark broadcasts while it is small enough.
     """
     files = log_files.where(day_filter(start, end))
     lines = log_lines.where(day_filter(start, end))
@@ -57,4 +55,4 @@ def current_lines(
         files = files.where(F.col("source_host").isin(servers))
         lines = lines.where(F.col("source_host").isin(servers))
     chosen = latest_file_deliveries(files).select("delivery_id")
-    return join_checked(spread(lines), chosen, "delivery_id", "left_semi")
+    return lines.join(chosen, "delivery_id", "left_semi")

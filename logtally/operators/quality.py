@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.operators.joins import join_checked, spread
 from logtally.operators.parse import with_fields
 from logtally.operators.sites import Site, any_site_claims
 
@@ -18,7 +17,7 @@ def import_quality_by_file(
     Lines are counted per delivery before meeting ``log_files``, so the join
     sees one row per delivery on each side.
     """
-    fields = with_fields(spread(log_lines), formats, keep=("delivery_id",))
+    fields = with_fields(log_lines, formats, keep=("delivery_id",))
     claimed = any_site_claims(sites, F.col("server_name"))
     counts = fields.groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("num_lines"),
@@ -26,7 +25,7 @@ def import_quality_by_file(
         F.count_if(F.col("well_formed") & claimed).alias("num_matched"),
         F.count_if(F.col("well_formed") & ~claimed).alias("num_unmatched"),
     )
-    joined = join_checked(log_files.select("delivery_id", "source_host", "log_date", "file_name"), counts, "delivery_id", "left")
+    joined = log_files.select("delivery_id", "source_host", "log_date", "file_name").join(counts, "delivery_id", "left")
     return joined.select(
         "delivery_id",
         "source_host",
@@ -38,7 +37,7 @@ def import_quality_by_file(
 
 def unmatched_virtual_hosts(log_lines: DataFrame, formats: dict[str, str], sites: list[Site]) -> DataFrame:
     """Virtual hosts of well-formed lines that no valid site pattern wholly matches."""
-    fields = with_fields(spread(log_lines), formats, keep=("log_date",))
+    fields = with_fields(log_lines, formats, keep=("log_date",))
     return (
         fields.where(F.col("well_formed") & ~any_site_claims(sites, F.col("server_name")))
         .groupBy("server_name")

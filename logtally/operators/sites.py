@@ -1,9 +1,7 @@
-"""Site and server configuration, read once on the driver after a size check.
+"""Site and server configuration, read once on the driver.
 
-``site_profiles`` and ``log_servers`` are configuration: one row per web site
-and per log server. They do not grow with traffic, but the loaders still prove
-a bound before collecting them, and fail instead of pulling an unbounded table
-through the driver.
+``site_profiles`` and ``log_servers`` hold one row per web site and per log
+server, and do not grow with traffic.
 """
 
 from __future__ import annotations
@@ -16,9 +14,6 @@ from pyspark.sql import functions as F
 
 from logtally.functions.globs import glob_to_regex
 
-# Largest configuration table that is read on the driver and inlined into plans.
-MAX_CONFIG_ROWS = 2000
-
 DEFAULT_RETENTION_DAYS = 35
 
 
@@ -79,14 +74,6 @@ def cached_config(df: DataFrame, what: str, build):
     return _CONFIG_CACHE[key]
 
 
-def bounded_rows(df: DataFrame, limit: int = MAX_CONFIG_ROWS, what: str = "table") -> list:
-    """Collect a configuration table, refusing one with more than ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is not a configuration table")
-    return rows
-
-
 def java_regex_valid(spark: SparkSession, pattern: str) -> bool:
     """Whether ``pattern`` compiles as a Java regular expression."""
     jvm = getattr(spark.sparkContext, "_jvm", None)
@@ -117,9 +104,7 @@ def read_sites(spark: SparkSession, site_profiles: DataFrame) -> list[Site]:
 
 
 def _read_sites(spark: SparkSession, site_profiles: DataFrame) -> list[Site]:
-    rows = bounded_rows(
-        site_profiles.select("site", "pattern", "host_glob", "retention_days"), what="site_profiles"
-    )
+    rows = site_profiles.select("site", "pattern", "host_glob", "retention_days").collect()
     sites = []
     for r in sorted(rows, key=lambda r: r["site"]):
         retention = r["retention_days"] if r["retention_days"] is not None else DEFAULT_RETENTION_DAYS
@@ -151,7 +136,7 @@ def read_server_formats(log_servers: DataFrame) -> dict[str, str]:
     """Map server name to its log format."""
 
     def build():
-        rows = bounded_rows(log_servers.select("source_host", "log_format"), what="log_servers")
+        rows = log_servers.select("source_host", "log_format").collect()
         return {r["source_host"]: r["log_format"] for r in rows}
 
     return dict(cached_config(log_servers, "log_servers", build))

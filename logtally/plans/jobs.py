@@ -23,7 +23,6 @@ from logtally.operators import reports as R
 from logtally.operators import series as SER
 from logtally.operators.deliveries import latest_file_deliveries as _latest
 from logtally.operators.importer import IMPORT_COLUMNS, REQUEST_FIELDS, claimed_requests, import_requests
-from logtally.operators.joins import spread
 from logtally.operators.sites import Site, java_regex_valid
 from logtally.operators.sites import validate_site_profiles as _validate
 from logtally.plans import reporting as REP
@@ -54,7 +53,7 @@ def parse_forwarded_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write every malformed line to the quarantine table (by log_date) and read it back."""
     ctx = job_context(spark, data_dir)
-    rows = P.malformed_lines(spread(ctx.tables.log_lines), ctx.formats)
+    rows = P.malformed_lines(ctx.tables.log_lines, ctx.formats)
     root = store.quarantine_root(ctx, warehouse)
     store.write_quarantine(ctx, rows, root)
     return store.read_quarantine(ctx, root).select(*P.ORIGIN, "line")
@@ -187,12 +186,19 @@ def period_requests(
 
 def _report_job(report: str):
     def job(
-        spark: SparkSession, data_dir: str, site: str | None = None, timeframe: str = DEFAULT_TIMEFRAME, as_of=None
+        spark: SparkSession, data_dir: str, site: str | None = None, timeframe: str = DEFAULT_TIMEFRAME, as_of=None, warehouse: str | None = None
     ) -> DataFrame:
         ctx = job_context(spark, data_dir)
         sites = REP.report_sites(ctx, site)
-        rows = REP.period_rows(ctx, sites, REP.resolve(ctx, timeframe, as_of))
-        return REP.single_report(rows, report, sites)
+        period = REP.resolve(ctx, timeframe, as_of)
+        rows = REP.single_report(REP.period_rows(ctx, sites, period), report, sites)
+        if report not in REP.REPORT_LAYOUT:
+            return rows
+        # The reports that are kept: store this one, and return it as stored.
+        root, names = store.reports_root(ctx, warehouse), [s.name for s in sites]
+        store.write_reports(REP.report_to_long(rows, report), root, timeframe, [(name, period.label) for name in names], (report,))
+        kept = (F.col("timeframe") == timeframe) & (F.col("period") == period.label) & F.col("site").isin(names)
+        return REP.report_from_long(store.read_reports(ctx, root).where(kept), report).drop("position")
 
     job.__name__ = report
     job.__qualname__ = report
@@ -355,26 +361,15 @@ def days_to_reimport(spark: SparkSession, data_dir: str, since=None) -> DataFram
 def reimport_late_days(spark: SparkSession, data_dir: str, since=None, warehouse: str | None = None) -> DataFrame:
     """Re-import the site days changed by late or re-sent files, and rebuild their daily reports."""
     from logtally.operators.maintenance import days_to_reimport as stale
-    from logtally.operators.sites import bounded_rows
-    from logtally.plans.maintenance import rebuild_daily_reports, reimport
+    from logtally.plans.maintenance import of_site_days, rebuild_daily_reports, reimport
 
     ctx = job_context(spark, data_dir)
     listed = stale(ctx.tables.log_files, ctx.valid_sites(), _since(ctx, since)).select("site", "log_date")
-    pairs = [(r["site"], r["log_date"]) for r in bounded_rows(listed, limit=1_000_000, what="stale days")]
+    pairs = [(r["site"], r["log_date"]) for r in listed.collect()]
     root = store.requests_root(ctx, warehouse)
     reimport(ctx, pairs, root)
     rebuild_daily_reports(ctx, pairs, root, store.reports_root(ctx, warehouse))
-    if not pairs:
-        return store.read_requests(ctx, root, []).select(*IMPORT_COLUMNS)
-    wanted = F.lit(False)
-    for s in sorted({p[0] for p in pairs}):
-        wanted = wanted | ((F.col("site") == s) & F.col("log_date").isin([d for t, d in pairs if t == s]))
-    days = sorted({d for _, d in pairs})
-    return (
-        store.read_requests(ctx, root, sorted({p[0] for p in pairs}), days[0], days[-1] + dt.timedelta(days=1))
-        .where(wanted)
-        .select(*IMPORT_COLUMNS)
-    )
+    return of_site_days(ctx, store.read_requests(ctx, root), pairs).select(*IMPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------- legacy archive and history
@@ -416,7 +411,6 @@ def legacy_archive_migration(spark: SparkSession, data_dir: str, warehouse: str
     are kept for review in their own table. Returns per-day accounting.
     """
     from logtally.operators.history import archive_accounting, wrong_width_lines
-    from logtally.operators.sites import bounded_rows
     from logtally.sources.tsv import scan_request_archive
 
     ctx = job_context(spark, data_dir)
@@ -429,10 +423,7 @@ def legacy_archive_migration(spark: SparkSession, data_dir: str, warehouse: str
         "site",
         "log_date",
     )
-    targets = [
-        (r["site"], r["log_date"])
-        for r in bounded_rows(archive.select("site", "log_date").distinct(), limit=1_000_000, what="archive days")
-    ]
+    targets = [(r["site"], r["log_date"]) for r in archive.select("site", "log_date").distinct().collect()]
     store.write_requests(rows, store.requests_root(ctx, warehouse), targets)
     wrong_width_lines(archive).write.mode("overwrite").parquet(ctx.root(warehouse) + "/archive_review")
     return archive_accounting(archive)
@@ -456,18 +447,14 @@ def history_multi_site_reports(
 def apply_retention(
     spark: SparkSession, data_dir: str, as_of=None, dry_run: bool = False, warehouse: str | None = None
 ) -> DataFrame:
-    """Expire request partitions older than each site's retention; reports are kept.
+    """Delete the partitions of the request table older than each site's retention; reports are kept.
 
-    The request table here holds the whole history (archive and logs); the job
-    stores it under ``<warehouse>/retention`` in this run, then deletes the
-    expired partitions (or, with ``dry_run``, only lists them).
+    Returns the expired site days. With ``dry_run`` they are only listed.
     """
-    from logtally.plans.maintenance import expire, write_history_table
+    from logtally.plans.maintenance import expire
 
     ctx = job_context(spark, data_dir)
-    root = ctx.root(warehouse) + "/retention/requests"
-    write_history_table(ctx, _history(ctx), root)
-    expired = expire(ctx, root, ctx.as_of(as_of), dry_run=dry_run)
+    expired = expire(ctx, store.requests_root(ctx, warehouse), ctx.as_of(as_of), dry_run=dry_run)
     return spark.createDataFrame(expired, "site string, log_date date, num_rows bigint")
 
 
@@ -506,42 +493,29 @@ def site_report_run(
 
 
 def daily_report_run(spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
-    """Nightly run: import yesterday for all sites, store the daily reports, expire, publish.
-
-    Uses its own table root (``<warehouse>/nightly``) by default, since it
-    deletes expired partitions.
-    """
+    """Nightly run: import yesterday for all sites, store the daily reports, expire, publish."""
     from logtally.plans.runs import all_sites_run
 
     ctx = job_context(spark, data_dir)
-    root = warehouse or ctx.root() + "/nightly"
-    stored, _ = all_sites_run(ctx, "daily", ctx.as_of(as_of), root, retention=True)
+    stored, _ = all_sites_run(ctx, "daily", ctx.as_of(as_of), ctx.root(warehouse), retention=True)
     return stored
 
 
-def weekly_report_run(
-    spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None, catch_up: bool = True
-) -> DataFrame:
-    """Weekly run: the seven reports for the week holding yesterday, from the week's partitions.
-
-    With ``catch_up`` (the default) days of the week that no earlier import
-    completed are imported first; with ``catch_up=False`` nothing is imported.
-    """
+def weekly_report_run(spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Weekly run: the seven reports for the week holding yesterday, from requests that earlier runs imported."""
     from logtally.plans.runs import all_sites_run
 
     ctx = job_context(spark, data_dir)
-    stored, _ = all_sites_run(ctx, "weekly", ctx.as_of(as_of), ctx.root(warehouse), catch_up=catch_up)
+    stored, _ = all_sites_run(ctx, "weekly", ctx.as_of(as_of), ctx.root(warehouse))
     return stored
 
 
-def monthly_report_run(
-    spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None, catch_up: bool = True
-) -> DataFrame:
-    """Monthly run: the seven reports for the calendar month before ``as_of``'s month."""
+def monthly_report_run(spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Monthly run: the seven reports for the calendar month before ``as_of``'s month, from requests that earlier runs imported."""
     from logtally.plans.runs import all_sites_run
 
     ctx = job_context(spark, data_dir)
-    stored, _ = all_sites_run(ctx, "monthly", ctx.as_of(as_of), ctx.root(warehouse), catch_up=catch_up)
+    stored, _ = all_sites_run(ctx, "monthly", ctx.as_of(as_of), ctx.root(warehouse))
     return stored
 
 

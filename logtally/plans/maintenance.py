@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.operators import maintenance as M
+from logtally.operators.importer import import_requests
 from logtally.operators.reports import all_reports
-from logtally.operators.sites import Site, bounded_rows
+from logtally.operators.sites import Site
 from logtally.plans import store
 from logtally.plans.context import JobContext
 from logtally.plans.storage import (
@@ -98,13 +99,20 @@ def backfill(
     return imported
 
 
+def of_site_days(ctx: JobContext, rows: DataFrame, pairs: list[tuple[str, dt.date]]) -> DataFrame:
+    """The rows of the listed (site, day) pairs."""
+    listed = ctx.spark.createDataFrame(pairs, "site string, log_date date")
+    return rows.where(F.col("log_date").isin(sorted({d for _, d in pairs}))).join(listed, ["site", "log_date"], "left_semi")
+
+
 def reimport(ctx: JobContext, pairs: list[tuple[str, dt.date]], root: str) -> None:
-    """Re-import exactly the listed (site, day) partitions from every delivery known now."""
-    by_site: dict[str, list[dt.date]] = {}
-    for site, day in pairs:
-        by_site.setdefault(site, []).append(day)
-    for site in sorted(by_site):
-        store.import_days(ctx, ctx.valid_sites(site), by_site[site], root)
+    """Re-import exactly the listed (site, day) partitions from every delivery known now, in one pass."""
+    if not pairs:
+        return
+    sites = [ctx.valid_sites(s)[0] for s in sorted({s for s, _ in pairs})]
+    days = [d for _, d in pairs]
+    rows = import_requests(ctx.tables, sites, min(days), max(days) + dt.timedelta(days=1), ctx.formats)
+    store.write_requests(of_site_days(ctx, rows, pairs), root, pairs)
 
 
 def rebuild_daily_reports(ctx: JobContext, pairs: list[tuple[str, dt.date]], root: str, reports_root: str) -> None:
@@ -112,15 +120,7 @@ def rebuild_daily_reports(ctx: JobContext, pairs: list[tuple[str, dt.date]], roo
     if not pairs:
         return
     sites = sorted({s for s, _ in pairs})
-    days = sorted({d for _, d in pairs})
-    wanted = F.lit(False)
-    for s in sites:
-        wanted = wanted | ((F.col("site") == s) & F.col("log_date").isin([d for t, d in pairs if t == s]))
-    rows = (
-        store.read_requests(ctx, root, sites, days[0], days[-1] + dt.timedelta(days=1))
-        .where(wanted)
-        .withColumn("period", F.date_format("log_date", "yyyy_MM_dd"))
-    )
+    rows = of_site_days(ctx, store.read_requests(ctx, root, sites), pairs).withColumn("period", F.date_format("log_date", "yyyy_MM_dd"))
     long = all_reports(rows, [ctx.valid_sites(s)[0] for s in sites])
     store.write_reports(long, reports_root, "daily", [(s, d.strftime("%Y_%m_%d")) for s, d in pairs])
 
@@ -160,14 +160,11 @@ def expire(ctx: JobContext, root: str, as_of: dt.date, dry_run: bool = False) ->
         return []
     counts = {
         (r["site"], r["log_date"]): r["num_rows"]
-        for r in bounded_rows(
-            read_table(ctx.spark, root, REQUESTS_SCHEMA)
-            .where(F.col("log_date") < F.lit(max(cutoffs.values())))
-            .groupBy("site", "log_date")
-            .agg(F.count(F.lit(1)).alias("num_rows")),
-            limit=1_000_000,
-            what="partition counts",
-        )
+        for r in read_table(ctx.spark, root, REQUESTS_SCHEMA)
+        .where(F.col("log_date") < F.lit(max(cutoffs.values())))
+        .groupBy("site", "log_date")
+        .agg(F.count(F.lit(1)).alias("num_rows"))
+        .collect()
     }
     result = [(s, d, int(counts.get((s, d), 0))) for s, d in expired]
     if not dry_run:

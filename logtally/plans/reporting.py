@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.operators import reports as R
@@ -60,6 +60,15 @@ REPORT_LAYOUT = {
 }
 
 
+def report_to_long(rows: DataFrame, report: str) -> DataFrame:
+    """One report's rows in the long report table's layout; the opposite of ``report_from_long``."""
+    label, measures, ranking = REPORT_LAYOUT[report]
+    order = ([F.desc_nulls_last(ranking)] if ranking else []) + [F.asc_nulls_last(label)]
+    values = [F.col(m) if m in measures else F.lit(None).cast("bigint").alias(m) for m in ("num_requests", "num_bytes", "avg_time")]
+    position = F.row_number().over(Window.partitionBy("site", "period").orderBy(*order)).cast("int")
+    return rows.select("site", "period", F.lit(report).alias("report"), position.alias("position"), F.col(label).alias("label"), *values)
+
+
 def report_from_long(long: DataFrame, report: str) -> DataFrame:
     """One report's own columns from the long report table, in report order."""
     label, measures, _ = REPORT_LAYOUT[report]

@@ -13,7 +13,7 @@ from logtally.operators.reports import all_reports
 from logtally.operators.sites import Site
 from logtally.plans import store
 from logtally.plans.context import JobContext
-from logtally.plans.maintenance import backfill, expire, mark_done, newest_arrivals
+from logtally.plans.maintenance import expire, mark_done, newest_arrivals
 from logtally.plans.publish import publish
 from logtally.schema import LONG_REPORT_COLUMNS
 
@@ -79,16 +79,14 @@ def all_sites_run(
     timeframe: str,
     as_of: dt.date,
     root: str,
-    catch_up: bool = False,
     retention: bool = False,
 ) -> tuple[DataFrame, list[str]]:
     """Every valid site's run for one timeframe; returns the report rows and skipped sites.
 
     Invalid sites are reported (logged and returned) and skipped. Daily runs
     import yesterday for all sites in one pass first and, after the reports
-    are stored, expire old partitions of the sites that succeeded. With
-    ``catch_up``, days of the period that no earlier import completed are
-    imported before reporting.
+    are stored, expire old partitions of the sites that succeeded. Other runs
+    read the request table as it stands.
     """
     check_timeframe(timeframe)
     skipped = [s.name for s in ctx.sites if not s.valid]
@@ -101,8 +99,6 @@ def all_sites_run(
         arrivals = newest_arrivals(ctx, sites, [period.start])
         store.import_days(ctx, sites, [period.start], requests)
         mark_done(ctx, store.progress_root(ctx, root), arrivals)
-    elif catch_up:
-        backfill(ctx, sites, period.start, period.end - dt.timedelta(days=1), requests, store.progress_root(ctx, root))
     stored = report_period(
         ctx, sites, period, requests, store.reports_root(ctx, root), store.published_root(ctx, root)
     )

@@ -89,6 +89,13 @@ def read_table(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(root)
 
 
+def _data_files(spark: SparkSession, path: str) -> set[str]:
+    """Names of the data files in a partition folder; markers don't count."""
+    p, fs = _fs(spark, path)
+    names = {s.getPath().getName() for s in fs.listStatus(p)} if fs.exists(p) else set()
+    return {name for name in names if not name.startswith(("_", "."))}
+
+
 def replace_partitions(
     df: DataFrame,
     root: str,
@@ -96,31 +103,22 @@ def replace_partitions(
     targets: list[dict],
     schema: StructType,
 ) -> None:
-    """Make each target partition hold exactly ``df``'s rows for it.
+    """Make each target partition hold exactly ``df``'s rows for it, which must all lie in the targets.
 
-    ``df`` should be cheap to read twice (checkpointed or a plain scan): its
-    partition values are listed once, then it is written in one job.
+    ``df`` is computed and written once, rebalanced so that each partition gets few files. A target whose
+    files are the same afterwards received no rows and is emptied.
     """
     spark = df.sparkSession
     mark_table(spark, root)
-    present = {
-        tuple(r)
-        for r in df.select(*partition_cols).distinct().limit(len(targets) + 1).collect()
-    }
-    if len(present) > len(targets):
-        raise ValueError("rows fall outside the target partitions")
+    before = {path: files for t in targets if (files := _data_files(spark, path := partition_path(root, t)))}
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *[F.col(c) for c in partition_cols])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(root)
     )
-    data_cols = [f for f in schema.fields if f.name not in partition_cols]
-    empty = spark.createDataFrame([], StructType(data_cols))
-    for t in targets:
-        key = tuple(t[c] for c in partition_cols)
-        if key in present:
-            continue
-        path = partition_path(root, t)
-        if path_exists(spark, path):
+    empty = spark.createDataFrame([], StructType([f for f in schema.fields if f.name not in partition_cols]))
+    for path, files in before.items():
+        if _data_files(spark, path) == files:
             empty.write.mode("overwrite").parquet(path)

@@ -1,8 +1,7 @@
 """The stored tables of a dataset: requests, quarantine and reports.
 
-Imports run in one job per batch of (site, day) targets: the typed rows are
-checkpointed to the shared folder (cutting lineage, so a lost executor costs
-one stage, not the whole parse), then swapped into their partitions.
+Imports run in one job per batch of (site, day) targets, which writes the typed
+rows once and swaps them into their partitions when it ends.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators.deliveries import day_filter
 from logtally.operators.importer import import_requests
+from logtally.operators.reports import REPORTS
 from logtally.operators.sites import Site
 from logtally.plans.context import JobContext
 from logtally.plans.storage import read_table, replace_partitions
@@ -41,7 +41,8 @@ def skipped_root(ctx: JobContext, warehouse: str | None = None) -> str:
 
 
 def progress_root(ctx: JobContext, warehouse: str | None = None) -> str:
-    return ctx.root(warehouse) + "/progress"
+    """Where completed days are marked: in their partitions, so that a day that expires is no longer complete."""
+    return requests_root(ctx, warehouse)
 
 
 def _table_columns(schema) -> list[str]:
@@ -51,9 +52,8 @@ def _table_columns(schema) -> list[str]:
 def write_requests(rows: DataFrame, root: str, targets: list[tuple[str, dt.date]]) -> None:
     """Replace the (site, log_date) partitions in ``targets`` with ``rows``."""
     columns = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in REQUESTS_SCHEMA.fields]
-    staged = rows.select(*columns).checkpoint(eager=True)
     replace_partitions(
-        staged,
+        rows.select(*columns),
         root,
         ("site", "log_date"),
         [{"site": s, "log_date": d} for s, d in targets],
@@ -82,21 +82,19 @@ def read_requests(ctx: JobContext, root: str, sites: list[str] | None = None, st
 
 def write_quarantine(ctx: JobContext, rows: DataFrame, root: str) -> None:
     """Replace the quarantine table's day partitions with ``rows``."""
-    staged = rows.select(*_table_columns(QUARANTINE_SCHEMA)).checkpoint(eager=True)
     days = [r[0] for r in ctx.tables.log_lines.select("log_date").distinct().collect()]
-    replace_partitions(staged, root, ("log_date",), [{"log_date": d} for d in days], QUARANTINE_SCHEMA)
+    replace_partitions(rows.select(*_table_columns(QUARANTINE_SCHEMA)), root, ("log_date",), [{"log_date": d} for d in days], QUARANTINE_SCHEMA)
 
 
 def read_quarantine(ctx: JobContext, root: str) -> DataFrame:
     return read_table(ctx.spark, root, QUARANTINE_SCHEMA)
 
 
-def write_reports(long: DataFrame, root: str, timeframe: str, targets: list[tuple[str, str]]) -> None:
-    """Store the seven reports of each (site, period) target, replacing earlier runs."""
-    from logtally.operators.reports import REPORTS
-
+def write_reports(
+    long: DataFrame, root: str, timeframe: str, targets: list[tuple[str, str]], reports: tuple[str, ...] = REPORTS
+) -> None:
+    """Store ``reports`` (by default all seven) of each (site, period) target, replacing earlier runs."""
     staged = long.withColumn("timeframe", F.lit(timeframe)).select(*_table_columns(REPORTS_SCHEMA))
-    staged = staged.checkpoint(eager=True)
     replace_partitions(
         staged,
         root,
@@ -104,7 +102,7 @@ def write_reports(long: DataFrame, root: str, timeframe: str, targets: list[tupl
         [
             {"report": r, "site": s, "timeframe": timeframe, "period": p}
             for s, p in targets
-            for r in REPORTS
+            for r in reports
         ],
         REPORTS_SCHEMA,
     )

@@ -4,10 +4,35 @@ from __future__ import annotations
 
 import pytest
 
-from logtally.plans import jobs
 from logtally.plans import expected_sql as SQL
+from logtally.plans import jobs, store
+from logtally.plans.context import job_context
+from logtally.plans.maintenance import write_history_table
 from tests.conftest import assert_same_rows, duck, sf_dir
 
+
+
+def after_import(job):
+    """The job on a request table that holds every file day, as earlier daily runs leave it."""
+
+    def run(spark, data_dir):
+        jobs.backfill_import(spark, data_dir)
+        return job(spark, data_dir)
+
+    return run
+
+
+def retention_of_history(spark, data_dir):
+    """The archive and the logs as a request table of its own, then its expired days."""
+    ctx = job_context(spark, data_dir)
+    root = ctx.root() + "/retention"
+    write_history_table(ctx, jobs.union_request_history(spark, data_dir), store.requests_root(ctx, root))
+    listed = jobs.apply_retention(spark, data_dir, dry_run=True, warehouse=root).count()
+    expired = jobs.apply_retention(spark, data_dir, warehouse=root)
+    assert listed == expired.count() and jobs.apply_retention(spark, data_dir, warehouse=root).count() == 0
+    return expired
+
+
 CASES = {
     "parse_access_log": (jobs.parse_access_log, SQL.PARSE_ACCESS_LOG),
     "parse_forwarded_log": (jobs.parse_forwarded_log, SQL.PARSE_FORWARDED_LOG),
@@ -44,11 +69,11 @@ CASES = {
     "legacy_archive_migration": (jobs.legacy_archive_migration, SQL.LEGACY_ARCHIVE_MIGRATION),
     "union_request_history": (jobs.union_request_history, SQL.UNION_REQUEST_HISTORY),
     "site_daily_totals": (jobs.site_daily_totals, SQL.SITE_DAILY_TOTALS),
-    "apply_retention": (jobs.apply_retention, SQL.APPLY_RETENTION),
+    "apply_retention": (retention_of_history, SQL.APPLY_RETENTION),
     "daily_report_run": (jobs.daily_report_run, SQL.DAILY_REPORT_RUN),
-    "weekly_report_run": (jobs.weekly_report_run, SQL.WEEKLY_REPORT_RUN),
-    "monthly_report_run": (jobs.monthly_report_run, SQL.MONTHLY_REPORT_RUN),
-    "site_report_run": (jobs.site_report_run, SQL.SITE_REPORT_RUN),
+    "weekly_report_run": (after_import(jobs.weekly_report_run), SQL.WEEKLY_REPORT_RUN),
+    "monthly_report_run": (after_import(jobs.monthly_report_run), SQL.MONTHLY_REPORT_RUN),
+    "site_report_run": (after_import(jobs.site_report_run), SQL.SITE_REPORT_RUN),
     "history_multi_site_reports": (jobs.history_multi_site_reports, SQL.HISTORY_MULTI_SITE_REPORTS),
     "requests_tsv_roundtrip": (jobs.requests_tsv_roundtrip, SQL.REQUESTS_TSV_ROUNDTRIP),
 }

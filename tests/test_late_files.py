@@ -6,7 +6,7 @@ import datetime as dt
 import os
 import time
 
-from logtally.operators.behaviour import hourly_anomalies
+from logtally.operators.behaviour import daily_forecast, hourly_anomalies
 from logtally.operators.maintenance import days_to_reimport
 from logtally.plans import jobs
 from logtally.plans.context import job_context
@@ -26,7 +26,11 @@ def dataset(spark, days, sites=None):
 
 def test_days_that_arrive_after_a_run_are_imported_by_the_next(spark, fresh_warehouse):
     early, whole = dataset(spark, WEEK[:3]), dataset(spark, WEEK)
-    run = lambda data: jobs.weekly_report_run(spark, data, as_of="2024-01-13", warehouse=fresh_warehouse, catch_up=True)
+
+    def run(data):
+        jobs.backfill_import(spark, data, first=WEEK[0], last=WEEK[-1], warehouse=fresh_warehouse)
+        return jobs.weekly_report_run(spark, data, as_of="2024-01-13", warehouse=fresh_warehouse)
+
     pages = lambda report: {r["label"] for r in report.where("report = 'top_50_pages_by_requests'").collect()}
     assert pages(run(early)) == {"/7", "/8", "/9"}
     assert pages(run(whole)) == {f"/{d.day}" for d in WEEK}
@@ -66,3 +70,27 @@ def test_spike_and_silence_on_a_steady_baseline_are_anomalies(spark):
     flagged = {r["log_date"] for r in hourly_anomalies(requests).where("is_anomaly").collect()}
     assert dt.date(2024, 1, 29) in flagged
     assert len(flagged) <= 2
+
+
+def test_forecast_follows_the_newest_level_and_starts_alike_for_all_sites(spark):
+    # Made-up totals: 60 days at a tenth of the level of the 60 days after; Sundays have half. One site falls silent early.
+    def total(k):
+        return (100 if k < 60 else 1000) // (2 if (dt.date(2024, 1, 1) + dt.timedelta(days=k)).weekday() == 6 else 1)
+
+    rows = [(site, dt.date(2024, 1, 1) + dt.timedelta(days=k), total(k), 0) for site, n in (("a", 120), ("b", 118)) for k in range(n)]
+    found = daily_forecast(spark.createDataFrame(rows, "site string, log_date date, num_requests long, num_bytes long")).collect()
+    assert {(r["site"], r["forecast_date"]) for r in found} == {(s, dt.date(2024, 4, 30) + dt.timedelta(days=k)) for s in "ab" for k in range(7)}
+    for r in found:
+        assert r["est_bytes"] == 0
+        assert r["site"] == "b" or abs(r["est_requests"] / (500 if r["forecast_date"].weekday() == 6 else 1000) - 1) < 0.15
+
+
+def test_storing_one_report_keeps_the_others(spark, fresh_warehouse):
+    data = dataset(spark, WEEK[:1])
+    jobs.site_report_run(spark, data, site=SITE, as_of="2024-01-08", warehouse=fresh_warehouse)
+    table = spark.read.parquet(f"{fresh_warehouse}/reports")
+    before = {r["report"]: r["count"] for r in table.groupBy("report").count().collect()}
+    one = jobs.top_50_pages_by_requests(spark, data, site=SITE, timeframe="daily", as_of="2024-01-08", warehouse=fresh_warehouse)
+    assert [(r["uri"], r["num_requests"]) for r in one.collect()] == [("/7", 1)]
+    after = spark.read.parquet(f"{fresh_warehouse}/reports").groupBy("report").count().collect()
+    assert len(before) == 7 and {r["report"]: r["count"] for r in after} == before
