@@ -1,70 +1,29 @@
 """Approximate reports with stated error bounds.
 
-Heavy hitters use mergeable Misra-Gries summaries: each task keeps at most
-``capacity`` counters per group, so only ``capacity`` rows per task and group
-are shuffled however many distinct keys there are. Every estimate is a lower
-bound within ``N / (capacity + 1)`` of the true count, N being the group's
-counted rows; with the default capacity of 2000 that is 0.0005 N.
+Heavy hitters come from Spark's frequent-items sketches: each task keeps a
+bounded number of counters per group, so only these are shuffled however many
+distinct keys there are. Every estimate is within 3.5 / ``tracked`` of the
+group's counted rows; with the default of 10,000 that is 0.00035 of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logtally.functions.fields import utc_hour
 
-CAPACITY = 2000
+#: Values that a sketch keeps counters for.
+TRACKED = 10_000
 
 
-def _summaries(by: list[str], key: str, capacity: int):
-    def summarize(batches):
-        import pandas as pd
+def heavy_hitters(df: DataFrame, by: list[str], key: str, k: int = 50, tracked: int = TRACKED) -> DataFrame:
+    """Top ``k`` values of ``key`` per ``by`` group by estimated row count, null among them.
 
-        counters: dict = {}
-
-        def prune(group):
-            c = counters[group]
-            if len(c) <= capacity:
-                return
-            cut = sorted(c.values(), reverse=True)[capacity]
-            counters[group] = {k: v - cut for k, v in c.items() if v > cut}
-
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            counts = pdf.groupby(by + [key], dropna=False, sort=False).size()
-            for idx, n in counts.items():
-                idx = idx if isinstance(idx, tuple) else (idx,)
-                group, k = tuple(idx[:-1]), idx[-1]
-                k = None if (k is None or (isinstance(k, float) and k != k)) else k
-                group = tuple(None if (g is None or (isinstance(g, float) and g != g)) else g for g in group)
-                c = counters.setdefault(group, {})
-                c[k] = c.get(k, 0) + int(n)
-            for group in list(counters):
-                prune(group)
-        rows = [(*g, k, v) for g, c in counters.items() for k, v in c.items()]
-        yield pd.DataFrame(rows, columns=by + [key, "est"])
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, by: list[str], key: str, k: int = 50, capacity: int = CAPACITY) -> DataFrame:
-    """Top ``k`` values of ``key`` per ``by`` group by estimated row count.
-
-    Each row of ``df`` counts once. Ordered by estimate descending, then key
-    ascending with null last.
+    Each row of ``df`` counts once.
     """
-    schema = StructType(
-        [StructField(c, StringType()) for c in by] + [StructField(key, StringType()), StructField("est", LongType())]
-    )
-    local = df.select(*[F.col(c).cast("string") for c in by], F.col(key).cast("string")).mapInPandas(
-        _summaries(list(by), key, capacity), schema
-    )
-    merged = local.groupBy(*by, key).agg(F.sum("est").alias("est"))
-    w = Window.partitionBy(*by).orderBy(F.desc("est"), F.asc_nulls_last(key))
-    return merged.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= k).drop("_pos")
+    top = df.groupBy(*by).agg(F.call_function("approx_top_k", F.col(key), F.lit(k), F.lit(tracked)).alias("top"))
+    return top.select(*by, F.inline("top")).toDF(*by, key, "est")
 
 
 def time_percentiles(requests: DataFrame, by=("site", "period"), accuracy: int = 10000) -> DataFrame:

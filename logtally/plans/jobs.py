@@ -572,7 +572,7 @@ def _period_job_rows(spark, data_dir, site, timeframe, as_of):
 def approx_top_ips_by_requests(
     spark: SparkSession, data_dir: str, site: str | None = None, timeframe: str = DEFAULT_TIMEFRAME, as_of=None
 ) -> DataFrame:
-    """Estimated 50 busiest clients per site and period, from Misra-Gries summaries."""
+    """Estimated 50 busiest clients per site and period."""
     from logtally.functions.fields import client_ip
     from logtally.operators.approx import heavy_hitters
 

@@ -29,19 +29,19 @@ def skewed_keys(n: int, seed: int = 3) -> list[str]:
 def test_heavy_hitters_error_and_recall(spark):
     keys = skewed_keys(40_000)
     df = spark.createDataFrame([("s", "p", k) for k in keys], "site string, period string, uri string").repartition(8)
-    capacity = 200
-    got = heavy_hitters(df, ["site", "period"], "uri", k=50, capacity=capacity).collect()
+    tracked = 700
+    got = heavy_hitters(df, ["site", "period"], "uri", k=50, tracked=tracked).collect()
     true = {}
     for k in keys:
         true[k] = true.get(k, 0) + 1
     n = len(keys)
     assert len(got) == 50
     for r in got:
-        assert 0 <= true[r["uri"]] - r["est"] <= n / (capacity + 1)
+        assert abs(true[r["uri"]] - r["est"]) <= 3.5 * n / tracked
     ranked = sorted(true.values(), reverse=True)
     fiftieth = ranked[49]
     listed = {r["uri"] for r in got}
-    must = {k for k, c in true.items() if c > fiftieth + 2 * n / (capacity + 1)}
+    must = {k for k, c in true.items() if c > fiftieth + 7 * n / tracked}
     assert must <= listed
 
 

@@ -151,6 +151,7 @@ def test_log_files_give_the_requests_of_their_lines(spark, dataset, fresh_wareho
 
 
 def test_published_files_read_back_as_the_reports(spark, dataset, fresh_warehouse):
+    jobs.backfill_import(spark, dataset, warehouse=fresh_warehouse)
     jobs.weekly_report_run(spark, dataset, as_of="2024-02-02", warehouse=fresh_warehouse)
     path = store.published_root(job_context(spark, dataset), fresh_warehouse) + "/weekly/week-2024_01_28"
     want = jobs.multi_site_reports(spark, dataset, "weekly", "2024-02-02")
