@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.fields import utc_hour
+from logtally.functions.fields import client_ip, utc_hour
 
 # Agents that announce automation.
 BOT_AGENT = r"(?i)(bot|crawl|spider|slurp|scrape|fetch|monitor|uptime|watcher|curl|wget|python|java/|go-http|httpclient|headless|phantom)"
@@ -16,14 +16,14 @@ ASSET_URI = r"(?i)\.(css|js|png|jpe?g|gif|svg|ico|webp|woff2?|ttf|map)(\?|$)"
 def client_behaviour(requests: DataFrame, by=("site", "period")) -> DataFrame:
     """Per client of each site and period: rate, breadth, asset share and agent signals.
 
-    A client is its address text. ``is_automated`` holds when the agent says
+    A client is its IPv4 address, however it is written, or else its address text. ``is_automated`` holds when the agent says
     so, when the client fetched robots.txt, or when it is fast and skips
     assets: at least 30 requests in some minute, or 100 requests with under
     5% assets and no referrer on most of them. ``score`` adds the signals.
     """
     base = requests.where(F.col("remote_addr").isNotNull()).select(
         *by,
-        F.col("remote_addr").alias("client"),
+        F.coalesce(client_ip(F.col("remote_addr")), F.col("remote_addr")).alias("client"),
         "uri",
         F.col("uri").rlike(ASSET_URI).alias("asset"),
         F.coalesce(F.col("user_agent").rlike(BOT_AGENT), F.lit(False)).alias("bot_agent"),
