@@ -2,8 +2,10 @@
 
 Words that most documents share, and words that hardly any two share, say little about likeness.
 The lexicon keeps the words between: those in a band of inverse document frequency. It is dealt into
-random subsets, and each subset's words in a document are sorted and hashed. Two documents are as
-alike as the share of their subset hashes that agree.
+random subsets, and each subset's words in a document are sorted and hashed. Where a document has no
+lexicon word of a subset, its other words that fall into it are hashed instead, so that short texts and
+texts in rare languages are told apart as well. Two documents are as alike as the share of their subset
+hashes that agree.
 """
 
 from __future__ import annotations
@@ -43,27 +45,31 @@ def band_lexicon(docs: DataFrame, text: str = "text", least: float = LEAST, most
 
 
 def fingerprint(text: Column, lexicon: list[list[str]]) -> Column:
-    """The fingerprint of a text: eight hexadecimal digits for each subset of the lexicon.
+    """The fingerprint of a text: eight hexadecimal digits for each subset.
 
-    Depends only on the set of words, so equal texts get equal fingerprints. A text without any lexicon word
-    is hashed by all its words; null, empty and blank texts have only zeros.
+    Depends only on the set of words, so equal texts get equal fingerprints. A subset without any lexicon word
+    of the text is hashed by the text's other words in it; null, empty and blank texts have only zeros.
     """
     known = literal(lexicon, "array<array<string>>")
 
-    def subset_hashes(dealt: Column) -> Column:
-        def hashed(subset: Column) -> Column:
-            own = F.transform(F.filter(dealt, lambda d: d["subset"] == subset), lambda d: d["term"])
-            return let(own, lambda w: F.when(F.size(w) == 0, F.lit(NONE)).otherwise(F.substring(F.lpad(F.hex(F.xxhash64(F.array_join(w, " "))), 16, "0"), 9, 8)))
-
-        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), hashed), "")
+    def dealt(terms: Column) -> Column:
+        return F.transform(F.array_sort(terms), lambda t: F.struct(t.alias("term"), F.pmod(F.hash(t), F.lit(SUBSETS)).alias("subset")))
 
     def telling(terms: Column) -> Column:
-        return let(F.filter(terms, lambda t: F.array_contains(F.get(known, _slot(t)), t)), lambda band: F.when(F.size(band) > 0, band).otherwise(terms))
+        band = F.filter(terms, lambda t: F.array_contains(F.get(known, _slot(t)), t))
+        return let(band, lambda b: F.struct(dealt(b).alias("band"), dealt(F.array_except(terms, b)).alias("others")))
 
-    def dealt(terms: Column) -> Column:
-        return F.transform(F.array_sort(terms), lambda t: F.struct(t.alias("term"), F.pmod(F.hash(t), F.lit(SUBSETS)).alias("subset")))
+    def subset_hashes(found: Column) -> Column:
+        def own(kind: str, subset: Column) -> Column:
+            return F.transform(F.filter(found[kind], lambda d: d["subset"] == subset), lambda d: d["term"])
+
+        def hashed(subset: Column) -> Column:
+            chosen = let(own("band", subset), lambda w: F.when(F.size(w) > 0, w).otherwise(own("others", subset)))
+            return let(chosen, lambda w: F.when(F.size(w) == 0, F.lit(NONE)).otherwise(F.substring(F.lpad(F.hex(F.xxhash64(F.array_join(w, " "))), 16, "0"), 9, 8)))
+
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), hashed), "")
 
-    return let(let(let(_terms(text), telling), dealt), subset_hashes)
+    return let(let(_terms(text), telling), subset_hashes)
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -60,6 +60,15 @@ def test_equal_texts_have_equal_fingerprints(docs, none):
     assert not any(fingerprints.band_lexicon(none))
 
 
+def test_unlike_texts_that_share_a_lexicon_word_differ(spark):
+    texts = ["shared " + " ".join(f"{side}{k}" for k in range(30)) for side in "ab"]
+    lexicon = [["shared"] for _ in range(fingerprints.SLOTS)]
+    table = spark.createDataFrame([(*texts, texts[0] + " more")], "a string, b string, c string")
+    prints = table.select(*[fingerprints.fingerprint(F.col(name), lexicon).alias(name) for name in "abc"])
+    unlike, near = prints.select(fingerprints.likeness(F.col("a"), F.col("b")), fingerprints.likeness(F.col("a"), F.col("c"))).first()
+    assert unlike < 0.1 and near > 0.9
+
+
 def test_main_text_leaves_furniture_out(spark):
     page = "<body><nav><a>Home page</a></nav><div class='ad'>Buy this very long advert now and here</div>{}<footer>made by us</footer></body>"
     pages = [page.format(f"<article><h1>T {k}</h1><p>Some &amp; <b>bold</b> text<p>End.</article>") for k in range(5)]
