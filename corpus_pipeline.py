@@ -23,8 +23,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those that could as well be in a second language."""
-    found = languages.identify_language(docs, languages.fit_codebook(docs))
+    """Drop documents without letters, and those that could as well be in a second language.
+
+    A null `lang` drops no document: languages are learned from the others. If `lang` is null everywhere, none can be
+    learned, and only documents without letters go.
+    """
+    codebook = languages.fit_codebook(docs)
+    if not codebook.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = languages.identify_language(docs, codebook)
     return found.where((F.col("lang_pred") != languages.UNKNOWN) & ~F.col("ambiguous")).select("row.*")
 
 

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from logtally.llm import byte_pairs, fingerprints, languages, main_text, packing, quality_rules, quality_votes, repeats, simhash, token_files
 from logtally.llm.queries import SPLIT, tokenizer_file
 
@@ -97,6 +98,11 @@ def test_languages_of_held_out_texts(spark, docs, none):
     assert languages.fit_codebook(none.withColumn("lang", F.lit("aa"))).predict(["a"])[0] == ["und"]
 
 
+def test_documents_stay_if_no_language_is_given(spark, docs):
+    kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [k for k, text in enumerate(TEXTS) if any(map(str.isalpha, text or ""))]
+
+
 def test_simhash_groups_match_all_pairs(spark, docs, none):
     texts = TEXTS + [prose(9, 400) + f" {k}" for k in range(12)]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
