@@ -11,18 +11,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from logtally.llm.columns import boxed
-from logtally.llm.features import ngram_counts, unit_rows
+from logtally.llm.features import WIDTH, ngram_counts, unit_rows
 
-#: Training documents for each language, at most, and the languages that are learned, at most.
-PER_LANGUAGE, LANGUAGES = 600, 200
+#: Training documents for each language and in all, at most; every language has at least one.
+PER_LANGUAGE, TRAINING = 600, 24000
 #: A language is ambiguous if the next one is less than this far behind in score.
 MARGIN = 0.1
 UNKNOWN = "und"
 BLOCK = 256
+#: Gradient steps in which the bits are learned.
+STEPS = 150
 
 
 def codewords(n: int) -> np.ndarray:
@@ -52,39 +54,57 @@ class Codebook:
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
         margins = self.features(texts) @ self.weights
-        # Logistic loss of every codeword, each bit weighted by how sure its classifier is.
-        loss = np.stack([(np.abs(margins) * np.logaddexp(0, -margins * code)).sum(1) for code in self.codes], 1)
-        chance = np.exp(loss.min(1, keepdims=True) - loss)
+        # Logistic loss of every codeword, each bit weighted by how sure its classifier is, up to a part that all codewords share:
+        # a wrong bit loses the square of its margin more than a right one.
+        gain = (margins * np.abs(margins)) @ self.codes.T / 2
+        chance = np.exp(gain - gain.max(1, keepdims=True))
         chance /= chance.sum(1, keepdims=True)
         ranked = np.sort(chance, axis=1)[:, ::-1]
-        best = loss.argmin(1)
+        best = gain.argmax(1)
         unsure = (ranked[:, 0] - ranked[:, 1] < MARGIN) if len(self.languages) > 1 else np.zeros(len(texts), bool)
         return [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)], np.where(known, ranked[:, 0], 0.0), unsure & known
 
 
-def fit_codebook(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = PER_LANGUAGE) -> Codebook:
-    """Learn from at most `per_language` documents of each language, chosen by a hash of their key.
+def _sample(rows: DataFrame, groups: list[Row], size: int) -> DataFrame:
+    """(lang, text): up to `size` rows of each language, those of least `rank`.
 
-    Rows without a language are skipped. The bits are learned together, by gradient steps on the logistic loss.
+    Ranks are hashes, so the least ones of n rows lie in about the first size / n of their range. Rows well beyond it are
+    left out before any are moved, but never the first one of a language.
     """
-    rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    languages = sorted(row[0] for row in rows.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(LANGUAGES).select(lang).collect())
-    texts, owner = [], []
-    for k, name in enumerate(languages):
-        found = rows.where(F.col(lang) == name).orderBy(F.xxhash64(key), key).limit(per_language).select(F.col(text)).collect()
-        texts += [row[0] for row in found]
-        owner += [k] * len(found)
-    counts = ngram_counts([t.lower() for t in texts])
-    idf = np.log((1 + len(texts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 0.1
-    book = Codebook(languages, codewords(len(languages)), idf, np.zeros((len(idf) + 1, 0), np.float32))
+    reach = size + 8 * size**0.5 + 20
+    last = [(g.lang, max(g.least, min(int(2**64 * reach / g.n) - 2**63, 2**63 - 1))) for g in groups]
+    near = rows.join(F.broadcast(rows.sparkSession.createDataFrame(last, "lang string, last long")), "lang").where("rank <= last")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("rank"))
+    return near.select("lang", "text", place.alias("place")).where(F.col("place") <= size).select("lang", "text")
+
+
+def fit_codebook(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = PER_LANGUAGE, training: int = TRAINING) -> Codebook:
+    """Learn every language from at most `per_language` of its documents, chosen by a hash of their key.
+
+    The more languages there are, the fewer documents each has, so that all together stay within `training`, but at
+    least one. Rows without a language are skipped. The bits are learned together, by gradient steps on the logistic loss.
+    """
+    rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.xxhash64(key).alias("rank"), F.col(text).alias("text"))
+    groups = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min("rank").alias("least")).collect()
+    languages = sorted(g.lang for g in groups)
     if not languages:
-        return book
-    x, y = book.features(texts), book.codes[owner]
+        return Codebook([], codewords(0), np.zeros(WIDTH, np.float32), np.zeros((WIDTH + 1, 0), np.float32))
+    found = sorted(_sample(rows, groups, max(min(per_language, training // len(languages)), 1)).collect())
+    places = {name: k for k, name in enumerate(languages)}
+    owner, texts = [places[row.lang] for row in found], [row.text for row in found]
+    blocks = [slice(at, at + BLOCK) for at in range(0, len(texts), BLOCK)]
+    holders = sum((ngram_counts([t.lower() for t in texts[block]]) > 0).sum(0) for block in blocks)
+    idf = np.log((1 + len(texts)) / (1 + holders)).astype(np.float32) + 0.1
+    book = Codebook(languages, codewords(len(languages)), idf, np.zeros((WIDTH + 1, 0), np.float32))
+    x, y = np.empty((len(texts), WIDTH + 1), np.float32), book.codes[owner]
+    for block in blocks:
+        x[block] = book.features(texts[block])
     weights = np.zeros((x.shape[1], y.shape[1]), np.float32)
-    share = (1 / np.bincount(owner, minlength=len(languages)))[owner, None] / len(languages)
-    for _ in range(150):
+    share = (1 / np.bincount(owner, minlength=len(languages)))[owner, None].astype(np.float32) / len(languages)
+    for step in range(STEPS):
         slope = x.T @ (share * -y / (1 + np.exp(np.clip(y * (x @ weights), -30, 30))))
-        weights -= 60 * (slope + 1e-5 * weights)
+        # Ever shorter steps, as long ones never settle with many languages.
+        weights -= 60 * (1 - step / STEPS) * (slope + 1e-5 * weights)
     book.weights = weights.astype(np.float32)
     return book
 

@@ -98,6 +98,20 @@ def test_languages_of_held_out_texts(spark, docs, none):
     assert languages.fit_codebook(none.withColumn("lang", F.lit("aa"))).predict(["a"])[0] == ["und"]
 
 
+def test_every_language_is_learned(spark):
+    def text(lang: int, seed: int) -> str:
+        """Made-up text in a made-up language of twelve letters."""
+        letters, draw = random.Random(lang).sample("abcdefghijklmnopqrstuvwxyz", 12), random.Random(seed)
+        return " ".join("".join(draw.choices(letters, k=5)) for _ in range(150))
+
+    rows = [(9 * lang + k, text(lang, 9 * lang + k), f"l{lang}") for lang in range(230) for k in range(5)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    book = languages.fit_codebook(table.where("doc_id % 9 < 4"), training=700)
+    assert len(book.languages) == 230
+    found = languages.identify_language(table.where("doc_id % 9 = 4"), book).collect()
+    assert sum(r.lang_pred == r.row.lang for r in found) >= 0.95 * len(found)
+
+
 def test_documents_stay_if_no_language_is_given(spark, docs):
     kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
     assert sorted(r.doc_id for r in kept.collect()) == [k for k, text in enumerate(TEXTS) if any(map(str.isalpha, text or ""))]
