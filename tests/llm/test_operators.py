@@ -79,6 +79,18 @@ def test_main_text_leaves_furniture_out(spark):
     assert found == [f"T {k} Some & bold text End." for k in range(5)] + ["No article but enough text to stand out from the page", "", "", "", "plain"]
 
 
+def test_furniture_inside_an_article_does_not_cut_it():
+    page = "<body><nav><a>Home page</a></nav><div class='ad'>Buy this very long advert now and here</div><article><h1>Some title</h1>{}<p>Lead and body of the text.</p>{}<p>The end.</p></article><footer>made by us</footer></body>"
+    advert = f"<div class='ad'><p>{'buy now ' * 15}</p></div>"
+    learned = main_text.learn_weights([page.format("", "")] * 50)
+    whole = "Some title Lead and body of the text. The end."
+    for weights in (learned, {}):
+        for inside in (("", ""), (advert, ""), ("", advert), (advert, f"<form>{'your address ' * 20}</form>")):
+            assert main_text.main_text(page.format(*inside), weights) == whole
+    apart = f"<body><div>Name of the site</div><nav>{'link ' * 9}</nav><div id='content'><p>{whole}</p></div></body>"
+    assert main_text.main_text(apart, {}) == whole
+
+
 def test_votes_tell_held_out_junk(spark, docs, none):
     rows = [(k, prose(k, 80) if k % 2 else prose(k, 80).replace(" ", "*** "), k % 2) for k in range(80)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
