@@ -36,9 +36,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Of each group of near duplicates, keep one row: the one with the smallest id, or without an id if none has one.
+
+    Of rows that repeat this id, the first one stored stays. Rows are told apart by their place in the stored table, so
+    `docs` must be read from Parquet.
+    """
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", place.alias("place"))
+    groups = simhash.near_duplicates(docs.select(rank.alias("rank"), "text"), "rank")
+    kept = groups.where("rank.place = component_id.place").select(F.col("rank.place.file").alias("kept_file"), F.col("rank.place.index").alias("kept_index"))
+    same = (F.col("_metadata.file_path") == F.col("kept_file")) & (F.col("_metadata.row_index") == F.col("kept_index"))
+    return docs.join(kept, same, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

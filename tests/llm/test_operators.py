@@ -142,6 +142,14 @@ def test_simhash_groups_match_all_pairs(spark, docs, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark, tmp_path):
+    a, b, c, d = (prose(k, 90) for k in range(20, 24))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (None, c), (3, d), (3, b + " " + c)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/docs")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(1, a), (None, b), (None, c), (3, d), (3, b + " " + c)]))
+
+
 def test_packed_pieces_hold_every_token_once(docs, none):
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
