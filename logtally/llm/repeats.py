@@ -1,10 +1,10 @@
-"""Removal of long passages that occur earlier in the collection, by sparse suffix arrays.
+"""Removal of long passages that occur earlier in the collection, by hashes of passages at sparse places.
 
 Every window of 100 bytes elects one of its 16-byte grams, the one of least hash, and equal windows elect the same.
-The suffixes at these grams are sorted by what follows, in a family of arrays of geometric sizes: each new batch
-becomes an array, is merge-scanned against the existing ones, and arrays of equal size merge. Each task finds its own
-repeats so, and passes on one place for each passage; a sort over all tasks' places finds the rest. Where only part of
-a passage repeats, its bytes follow, and its single windows are sorted.
+The passage around each gram is hashed, and a task keeps its hashes sorted in a family of arrays of geometric sizes, so
+that it passes on one place for each passage that it repeats. Grouping all tasks' places by these hashes finds the
+passages that repeat whole. Where only part of a passage repeats, its bytes follow, and its single windows are hashed and
+grouped. The arrays last as long as their task: every run looks at the whole collection.
 """
 
 from __future__ import annotations
