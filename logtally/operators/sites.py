@@ -144,11 +144,9 @@ def read_server_formats(log_servers: DataFrame) -> dict[str, str]:
 
 def validate_site_profiles(spark: SparkSession, site_profiles: DataFrame) -> DataFrame:
     """One row per site: whether its pattern compiles, its glob and its retention."""
-    sites = read_sites(spark, site_profiles)
-    return spark.createDataFrame(
-        [(s.name, java_regex_valid(spark, s.pattern), s.host_glob, s.retention_days) for s in sites],
-        "site string, pattern_valid boolean, host_glob string, retention_days int",
-    )
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("pattern"))
+    retention = F.coalesce("retention_days", F.lit(DEFAULT_RETENTION_DAYS)).cast("int")
+    return site_profiles.select("site", compiled.isNotNull().alias("pattern_valid"), "host_glob", retention.alias("retention_days"))
 
 
 def site_of_host(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.globs import glob_to_regex
 from logtally.operators.periods import resolve_period
+from logtally.operators.sites import validate_site_profiles
 from logtally.plans import jobs
 from logtally.plans.context import job_context
 from logtally.plans.maintenance import expire
@@ -179,3 +180,10 @@ def test_archive_null_client_adds_bytes_not_requests(spark):
     assert pages[("top_50_pages_by_bytes", "/x")]["num_bytes"] == 40
     assert pages[("top_50_pages_by_requests", "/x")]["num_requests"] == 0
     assert pages[("top_50_pages_by_timetaken", "/x")]["avg_time"] is None
+
+
+def test_every_site_profile_is_checked_even_with_nulls(spark):
+    rows = [("a", r"a\.test", "web*", None), ("b", "(", "*", 7), ("c", None, None, 3), (None, "x", "*", 1)]
+    profiles = spark.createDataFrame(rows, "site string, pattern string, host_glob string, retention_days int")
+    found = {tuple(r) for r in validate_site_profiles(spark, profiles).collect()}
+    assert found == {("a", True, "web*", 35), ("b", False, "*", 7), ("c", False, None, 3), (None, True, "*", 1)}
