@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm import byte_pairs, languages, main_text, packing, quality_rules, quality_votes, repeats, simhash
+from logtally.llm import byte_pairs, languages, main_text, packing, quality_rules, quality_votes, repeats, resharding, simhash
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +86,14 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every passage of 100 bytes or more that also occurs earlier, and say what is left of each document."""
     cut = repeats.without_repeats(documents(spark, data_dir).select("doc_id", "text"))
     return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """Deal all documents into shards of equal bytes, moving as few bytes as possible."""
+    text = F.coalesce("text", F.lit(""))
+    dealt = resharding.reshard(documents(spark, data_dir), shards, F.octet_length(text) + 1)
+    text = F.coalesce("row.text", F.lit(""))
+    return dealt.select(
+        "row.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
