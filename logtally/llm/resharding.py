@@ -16,6 +16,8 @@ from logtally.session import shared_dir
 
 #: Rows of a file whose sizes are added up before any are looked at one by one.
 BLOCK = 1024
+#: Files whose places are broadcast, about 10 MB; those of more files are joined block by block.
+FILES = 50_000
 SEGMENTS = "old int, first long, last long, shard int, slot long"
 
 
@@ -133,7 +135,11 @@ def reshard(table: DataFrame, shards: int, size: Column, present: Column | None
     overlaps = (F.col("first") < F.col("row_start") + F.col("n")) & (F.col("row_start") < F.col("last"))
     moved = files.join(segments, "old").where(overlaps).groupBy("file").agg(F.max(F.col("shard") != F.col("old")).alias("moved"))
     placed = files.join(moved, "file").select("file", "old", "row_start", "moved")
-    whole = table.select(F.struct("*").alias("row"), path.alias("file"), F.col("_metadata.row_index").alias("index")).join(placed, "file")
+    whole = table.select(F.struct("*").alias("row"), path.alias("file"), F.col("_metadata.row_index").alias("index"), F.floor(F.col("_metadata.row_index") / BLOCK).alias("block"))
+    if files.count() <= FILES:
+        whole = whole.join(F.broadcast(placed), "file")
+    else:
+        whole = whole.join(blocks.select("file", "block").join(placed, "file"), ["file", "block"])
     place = F.col("row_start") + F.col("index")
     dealt = whole.join(segments, "old").where((F.col("first") <= place) & (place < F.col("last"))).withColumn("slot", F.col("slot") + place - F.col("first"))
     folder = f"{shared_dir(spark)}/shards-{uuid.uuid4().hex}"

@@ -111,7 +111,9 @@ def test_flow_moves_no_more_bytes_than_needed():
         assert moved == sum(max(size - new.get(i, 0), 0) for i, size in old.items())
 
 
-def test_shards_are_level_and_hold_every_row_once(spark, tmp_path):
+@pytest.mark.parametrize("files", [resharding.FILES, 0])
+def test_shards_are_level_and_hold_every_row_once(spark, tmp_path, monkeypatch, files):
+    monkeypatch.setattr(resharding, "FILES", files)
     draw = random.Random(6)
     rows = [(k if k % 9 else None, "w" * draw.choice([0, 5, 40, 900]) if k % 7 else None, k, "f") for k in range(5000)]
     spark.createDataFrame(rows, "id long, text string, slot int, file string").repartition(3).write.parquet(f"{tmp_path}/docs")
