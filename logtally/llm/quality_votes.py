@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logtally.llm.columns import boxed
 from logtally.llm.features import WIDTH, ngram_counts, unit_rows
+from logtally.llm.samples import sampled_keys
 
 #: Labelled documents for each label, at most; latent dimensions; neighbours that vote.
 PER_LABEL, DIMENSIONS, NEIGHBOURS = 2000, 48, 15
@@ -69,16 +70,14 @@ class Voters:
         return np.clip((weight * self.labels[best]).sum(1) / weight.sum(1), 0, 1)
 
 
-def fit_voters(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "label", per_label: int = PER_LABEL) -> Voters:
-    """Build the latent space from at most `per_label` documents of each label, chosen by a hash of their key.
+def fit_voters(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "label", per_label: int = PER_LABEL) -> Voters:
+    """Build the latent space from the texts of at most `per_label` keys of each label in `labels` (`key`, `label`), chosen by a hash.
 
-    Rows without a label are skipped. Without any labelled row every score is 0.5.
+    Only these texts leave their tasks. Keys without a label are skipped. Without any labelled text every score is 0.5.
     """
-    rows = [
-        (row[0], value)
-        for value in (0, 1)
-        for row in labelled.where(F.col(label) == value).orderBy(F.xxhash64(key), key).limit(per_label).select(text).collect()
-    ]
+    chosen = [sampled_keys(labels.where(F.col(label) == value), key, per_label).withColumn("labelled", F.lit(value)) for value in (0, 1)]
+    found = docs.select(key, text).join(F.broadcast(chosen[0].union(chosen[1])), key).select(F.coalesce(text, F.lit("")), "labelled")
+    rows = sorted(map(tuple, found.limit(2 * per_label).collect()))
     texts, labels = [r[0] for r in rows], np.array([r[1] for r in rows], np.float32)
     letters, _ = _terms(texts)
     idf = np.log((1 + len(texts)) / (1 + (letters > 0).sum(0))).astype(np.float32) + 0.1

@@ -39,7 +39,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, learning from labelled documents outside the held-out quarter."""
     docs = documents(spark, data_dir)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(_remainder(4) != 2).select("doc_id", F.col("quality").alias("label"))
-    scored = quality_votes.score_quality(docs.select("doc_id", "text"), quality_votes.fit_voters(docs.join(labels, "doc_id")))
+    scored = quality_votes.score_quality(docs.select("doc_id", "text"), quality_votes.fit_voters(docs, labels))
     return scored.select("row.doc_id", "score").select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
