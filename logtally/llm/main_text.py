@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.columns import boxed
+from logtally.llm.samples import sampled_keys
 
-#: Content of these elements is never text.
+#: Content of these elements is never text. An svg element may also close itself.
 HIDDEN = "script|style|noscript|template|svg|title"
-TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 #: These tags run inside a line of text; every other tag ends a block.
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements that make up the parts of a page. Words count by the innermost one around them.
@@ -86,14 +87,16 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str, Part]]:
 def learn_weights(pages: list[str]) -> dict[str, float]:
     """Weights for words by page part ("text PART") and for tags ("tag NAME"), from pages with one marked article.
 
-    A weight is the logarithm of how much likelier the token is inside articles than outside.
+    A weight is the logarithm of how much likelier the token is inside articles than outside. Adverts, forms, comments
+    and the like don't belong to the article that they stand in; its own header and footer do.
     """
     inside, outside = Counter(), Counter()
     for html in pages:
         start, end = html.find("<article"), html.rfind("</article")
         for region, counts in ((html[:start], outside), (html[start:end], inside), (html[end:], outside)):
             for kind, name, text, _ in _tokens(region):
-                counts[f"{kind} {name}"] += len(text.split()) if kind == "text" else 1
+                foreign = kind == "text" and name not in ("header", "footer") and FURNITURE.search(name)
+                (outside if foreign else counts)[f"{kind} {name}"] += len(text.split()) if kind == "text" else 1
     weights = {key: log((inside[key] + 0.5) / (outside[key] + 0.5)) for key in inside | outside}
     return {key: (w if key.startswith("text ") else min(w, -0.1)) for key, w in weights.items()}
 
@@ -185,7 +188,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", key: str = "page_id"
     Without any such page, page parts are judged by their names alone.
     """
     marked = pages.where(F.col(html).rlike("(?s)<article.*</article") & ~F.col(html).rlike("(?s)<article.*<article"))
-    weights = learn_weights([row[0] for row in marked.orderBy(F.xxhash64(key)).select(html).limit(labelled).collect()])
+    chosen = marked.select(key, html).join(F.broadcast(sampled_keys(marked, key, labelled)), key)
+    weights = learn_weights([row[0] for row in chosen.select(html).limit(labelled).collect()])
 
     @F.pandas_udf("string")
     def extracted(texts: pd.Series) -> pd.Series:

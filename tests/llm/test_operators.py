@@ -91,13 +91,22 @@ def test_furniture_inside_an_article_does_not_cut_it():
     assert main_text.main_text(apart, {}) == whole
 
 
+def test_icons_and_labelled_furniture_leave_the_article_whole():
+    icon, advert = "<svg class='i'/>", f"<div class='ad'>{'buy now ' * 30}</div>"
+    remarks = f"<section class='comments'>{'nice text ' * 40}</section>"
+    page = "<body><nav><a>{}Home page</a></nav><article><header><h1>Some title</h1></header><p>{}Lead and body of the text.</p>{}<p>The end.</p>{}</article><svg><text>logo</text></svg><footer>made by us</footer></body>"
+    for weights in ({}, main_text.learn_weights([page.format("", "", advert, remarks)] * 50)):
+        for parts in ((icon, "", "", ""), ("", icon, "", ""), (icon, icon, advert, remarks)):
+            assert main_text.main_text(page.format(*parts), weights) == ("" if not weights else "Some title ") + "Lead and body of the text. The end."
+
+
 def test_votes_tell_held_out_junk(spark, docs, none):
     rows = [(k, prose(k, 80) if k % 2 else prose(k, 80).replace(" ", "*** "), k % 2) for k in range(80)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    voters = quality_votes.fit_voters(table.where("doc_id < 60"))
+    voters = quality_votes.fit_voters(table.select("doc_id", "text"), table.where("doc_id < 60").select("doc_id", "label"))
     assert all((r.score >= 0.7) == (r.row.label == 1) for r in quality_votes.score_quality(table.where("doc_id >= 60"), voters).collect())
     assert all(0 <= r.score <= 1 for r in quality_votes.score_quality(docs, voters).select("score").collect())
-    assert quality_votes.fit_voters(none.withColumn("label", F.lit(1))).score(["a"]).tolist() == [0.5]
+    assert quality_votes.fit_voters(none, none.withColumn("label", F.lit(1))).score(["a"]).tolist() == [0.5]
 
 
 def test_languages_of_held_out_texts(spark, docs, none):
