@@ -43,6 +43,11 @@ def client_ip(remote_addr: Column) -> Column:
     return F.regexp_substr(remote_addr, F.lit(IPV4_SEARCH))
 
 
+def client_key(remote_addr: Column) -> Column:
+    """A client is its IPv4 address, however it is written, or else its address text."""
+    return F.coalesce(client_ip(remote_addr), remote_addr)
+
+
 def utc_hour(ts: Column) -> Column:
     """Two-digit UTC hour of day; the session zone is UTC in every job."""
     return F.date_format(ts, "HH")

@@ -645,6 +645,35 @@ def site_visits(spark: SparkSession, data_dir: str, warehouse: str | None = None
     return visits(backfill_import(spark, data_dir, warehouse=warehouse))
 
 
+def page_template_traffic(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Traffic by kind of page, ids and dates in the path folded together, over the stored requests of all file days."""
+    from logtally.operators.page_templates import template_traffic
+
+    return template_traffic(backfill_import(spark, data_dir, warehouse=warehouse))
+
+
+def busy_networks(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The client networks that load each site most, from single addresses to whole ranges."""
+    from logtally.operators.clients import busy_networks as networks
+
+    return networks(backfill_import(spark, data_dir, warehouse=warehouse))
+
+
+def returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each site's new clients of a week, how many came back in each later week, over archive and logs."""
+    from logtally.operators.clients import returning_visitors as returning
+
+    return returning(_history(job_context(spark, data_dir)))
+
+
+def clients_any_period(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Distinct clients of every site, day, week and month of the request table, from small stored daily summaries."""
+    from logtally.plans.client_summaries import clients_any_period as clients
+
+    ctx = job_context(spark, data_dir)
+    return clients(ctx, store.requests_root(ctx, warehouse), store.client_sketches_root(ctx, warehouse))
+
+
 def broken_links_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each site's missing pages with the pages that link to them, over the stored requests of all file days."""
     from logtally.operators.pages import broken_links

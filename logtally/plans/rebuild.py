@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.fields import client_ip
-from logtally.operators.periods import TIMEFRAMES
+from logtally.operators.periods import TIMEFRAMES, with_spans
 from logtally.operators.reports import key_totals, ranked_reports
 from logtally.plans import store
 from logtally.plans.context import JobContext
@@ -20,19 +20,6 @@ log = logging.getLogger(__name__)
 SPAN = ("site", "timeframe", "period")
 
 
-def with_spans(days: DataFrame) -> DataFrame:
-    """Each row once for its day, its Sunday-to-Saturday week and its calendar month, labelled as report periods."""
-    day = F.col("log_date")
-    sunday = F.date_sub(day, F.dayofweek(day) - 1)
-    labels = (
-        F.date_format(day, "yyyy_MM_dd"),
-        F.concat(F.lit("week-"), F.date_format(sunday, "yyyy_MM_dd")),
-        F.concat(F.lit("month-"), F.date_format(day, "yyyy_MM")),
-    )
-    spans = F.array(*[F.struct(F.lit(t).alias("timeframe"), label.alias("period")) for t, label in zip(TIMEFRAMES, labels)])
-    return days.select("*", F.inline(spans))
-
-
 def rebuild_reports(ctx: JobContext, requests: str, reports: str, days: list[tuple[str, dt.date]] | None = None) -> DataFrame:
     """Store the seven reports of every day, week and month of the request table at ``requests``.
 

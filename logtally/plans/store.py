@@ -36,6 +36,10 @@ def published_root(ctx: JobContext, warehouse: str | None = None) -> str:
     return ctx.root(warehouse) + "/published"
 
 
+def client_sketches_root(ctx: JobContext, warehouse: str | None = None) -> str:
+    return ctx.root(warehouse) + "/client_sketches"
+
+
 def skipped_root(ctx: JobContext, warehouse: str | None = None) -> str:
     return ctx.root(warehouse) + "/skipped_sites"
 

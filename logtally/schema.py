@@ -1,6 +1,7 @@
 """Declared schemas of the stored tables."""
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     IntegerType,
@@ -61,6 +62,14 @@ REPORTS_SCHEMA = _s(
     ("period", StringType()),
 )
 
+# Mergeable sketches of each site day's clients, and when the day's requests were written; partitioned by day.
+CLIENT_SKETCHES_SCHEMA = _s(
+    ("site", StringType()),
+    ("clients", BinaryType()),
+    ("written_at", TimestampType()),
+    ("log_date", DateType()),
+)
+
 # Sites that a day's import left out, partitioned by that day.
 SKIPPED_SITES_SCHEMA = _s(
     ("site", StringType()),
