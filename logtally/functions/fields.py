@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed run of ASCII digits; anything else is not a number here.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Apache %t without its brackets, with the server's UTC offset.
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"

@@ -19,6 +19,12 @@ DEFAULT_RETENTION_DAYS = 35
 
 @dataclass(frozen=True)
 class Site:
+    """A configured web site; ``valid`` says whether its pattern compiles.
+
+    A site whose host glob is broken has no servers: nothing is imported for it,
+    but its stored requests are reported and expire like any other's.
+    """
+
     name: str
     pattern: str
     host_glob: str
@@ -35,9 +41,18 @@ class Site:
         """A referrer is internal when it wholly matches ``https?://(?:P).*``."""
         return f"^(?:https?://(?:{self.pattern}).*)\\z"
 
+    @property
+    def glob_valid(self) -> bool:
+        try:
+            glob_to_regex(self.host_glob)
+            return True
+        except ValueError:
+            return False
+
     @property
     def server_regex(self) -> str:
-        return glob_to_regex(self.host_glob)
+        """Java regex of the site's servers; it matches none if the glob is broken."""
+        return glob_to_regex(self.host_glob) if self.glob_valid else "(?!)"
 
     def servers(self, known_servers) -> list[str]:
         """Configured servers whose whole name matches this site's glob."""
@@ -90,14 +105,6 @@ def java_regex_valid(spark: SparkSession, pattern: str) -> bool:
         return False
 
 
-def _glob_valid(glob: str) -> bool:
-    try:
-        glob_to_regex(glob)
-        return True
-    except ValueError:
-        return False
-
-
 def read_sites(spark: SparkSession, site_profiles: DataFrame) -> list[Site]:
     """All configured sites, ordered by name, each marked valid or not."""
     return list(cached_config(site_profiles, "site_profiles", lambda: _read_sites(spark, site_profiles)))
@@ -114,7 +121,7 @@ def _read_sites(spark: SparkSession, site_profiles: DataFrame) -> list[Site]:
                 pattern=r["pattern"],
                 host_glob=r["host_glob"],
                 retention_days=int(retention),
-                valid=java_regex_valid(spark, r["pattern"]) and _glob_valid(r["host_glob"]),
+                valid=java_regex_valid(spark, r["pattern"]),
             )
         )
     return sites
@@ -128,7 +135,7 @@ def valid_sites(sites: list[Site], only: str | None = None) -> list[Site]:
     if not chosen:
         raise ValueError(f"site {only!r} is not configured")
     if not chosen[0].valid:
-        raise ValueError(f"site {only!r} has an invalid pattern {chosen[0].pattern!r} or host glob {chosen[0].host_glob!r}")
+        raise ValueError(f"site {only!r} has an invalid pattern {chosen[0].pattern!r}")
     return chosen
 
 

@@ -346,7 +346,7 @@ MONTHLY_REPORT_RUN = f"{_ALL}," + _long_reports(_MONTH_PERIOD, "imported")
 SITE_REPORT_RUN = f"{_ALL}," + _long_reports(_DAY_PERIOD, "imported", f"AND i.site = {_FIRST_SITE}")
 HISTORY_MULTI_SITE_REPORTS = f"{_HISTORY}," + _long_reports(_WEEK_PERIOD, "history")
 
-_FLAT = "nullif(regexp_replace({x}, '[\t\r\n]', ' ', 'g'), '')"
+_FLAT = "nullif(regexp_replace({x}, '[\t\n]', ' ', 'g'), '')"
 
 REQUESTS_TSV_ROUNDTRIP = f"""{_ALL}
 SELECT {_FLAT.format(x="remote_addr")} AS remote_addr, {_FLAT.format(x="method")} AS method,

@@ -23,7 +23,7 @@ from logtally.operators import reports as R
 from logtally.operators import series as SER
 from logtally.operators.deliveries import latest_file_deliveries as _latest
 from logtally.operators.importer import IMPORT_COLUMNS, REQUEST_FIELDS, claimed_requests, import_requests
-from logtally.operators.sites import Site, java_regex_valid
+from logtally.operators.sites import Site
 from logtally.operators.sites import validate_site_profiles as _validate
 from logtally.plans import reporting as REP
 from logtally.plans import store
@@ -95,9 +95,7 @@ def import_all_sites_day(spark: SparkSession, data_dir: str, day=None, warehouse
     The skipped sites are listed by ``validate_site_profiles``.
     """
     ctx = job_context(spark, data_dir)
-    for s in ctx.sites:
-        if not s.valid:
-            log.warning("site %s skipped: pattern %r does not compile", s.name, s.pattern)
+    _log_skipped(ctx.sites)
     sites = ctx.valid_sites()
     day = ctx.as_of(day) if day is not None else ctx.latest_day()
     root = store.requests_root(ctx, warehouse)
@@ -107,9 +105,15 @@ def import_all_sites_day(spark: SparkSession, data_dir: str, day=None, warehouse
     )
 
 
-def _skip_reason(spark: SparkSession, s: Site) -> str:
-    """Why a site can't be imported: its pattern, or else its host glob."""
-    return "host_glob" if java_regex_valid(spark, s.pattern) else "pattern"
+def _skip_reason(s: Site) -> str | None:
+    """Why a site can't be imported: its pattern, or else its host glob; null if it can."""
+    return "pattern" if not s.valid else None if s.glob_valid else "host_glob"
+
+
+def _log_skipped(sites: list[Site]) -> None:
+    for s in sites:
+        if reason := _skip_reason(s):
+            log.warning("site %s skipped: invalid %s", s.name, reason)
 
 
 def import_all_sites_day_report(spark: SparkSession, data_dir: str, day=None, warehouse: str | None = None) -> DataFrame:
@@ -122,12 +126,13 @@ def import_all_sites_day_report(spark: SparkSession, data_dir: str, day=None, wa
     ctx = job_context(spark, data_dir)
     day = ctx.as_of(day) if day is not None else ctx.latest_day()
     root, skipped_root = store.requests_root(ctx, warehouse), store.skipped_root(ctx, warehouse)
-    skipped = [(s, _skip_reason(spark, s), None) for s in ctx.sites if not s.valid]
+    skipped = [(s, reason, None) for s in ctx.sites if (reason := _skip_reason(s))]
+    sites = [s for s in ctx.valid_sites() if s.glob_valid]
     try:
-        store.import_days(ctx, ctx.valid_sites(), [day], root)
+        store.import_days(ctx, sites, [day], root)
     except Exception:
         log.exception("importing all sites at once failed; importing them one by one")
-        for s in ctx.valid_sites():
+        for s in sites:
             try:
                 store.import_days(ctx, [s], [day], root)
             except Exception as e:
@@ -150,9 +155,7 @@ def import_log_files(
     ctx = job_context(spark, data_dir)
     first = ctx.as_of(first) if first is not None else ctx.first_day()
     last = ctx.as_of(last) if last is not None else ctx.latest_day()
-    for s in ctx.sites:
-        if not s.valid:
-            log.warning("site %s skipped: invalid %s", s.name, _skip_reason(spark, s))
+    _log_skipped(ctx.sites)
     sites = ctx.valid_sites()
     lines = P.parsed_lines(scan_log_files(spark, logs, first, last), ctx.formats, keep=("source_host", "log_date", "file_name"))
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -131,7 +132,7 @@ def stored_partitions(ctx: JobContext, root: str) -> list[tuple[str, dt.date]]:
     for site_dir in list_dirs(ctx.spark, root):
         if not site_dir.startswith("site="):
             continue
-        site = site_dir[len("site=") :]
+        site = unquote(site_dir[len("site=") :])
         for day_dir in list_dirs(ctx.spark, f"{root}/{site_dir}"):
             if not day_dir.startswith("log_date="):
                 continue
@@ -180,5 +181,5 @@ def write_history_table(ctx: JobContext, history: DataFrame, root: str) -> None:
     for c in cols:
         if c not in staged.columns:
             staged = staged.withColumn(c, F.lit(None).cast(REQUESTS_SCHEMA[c].dataType))
-    staged.select(*cols).write.mode("overwrite").partitionBy("site", "log_date").parquet(root)
+    store.without_erased(staged.select(*cols), root).write.mode("overwrite").partitionBy("site", "log_date").parquet(root)
     mark_table(ctx.spark, root)

@@ -8,11 +8,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.fields import client_ip
+from logtally.functions.fields import client_key
 from logtally.operators.periods import TIMEFRAMES, with_spans
 from logtally.operators.reports import key_totals, ranked_reports
 from logtally.plans import store
 from logtally.plans.context import JobContext
+from logtally.plans.publish import publish
+from logtally.plans.storage import partition_path, path_exists
 from logtally.schema import LONG_REPORT_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -30,7 +32,7 @@ def rebuild_reports(ctx: JobContext, requests: str, reports: str, days: list[tup
     """
     for s in ctx.sites:
         if not s.valid:
-            log.warning("site %s skipped: invalid pattern or host glob", s.name)
+            log.warning("site %s skipped: invalid pattern", s.name)
     sites = ctx.valid_sites()
     names = [s.name for s in sites]
     rows = store.read_requests(ctx, requests, names)
@@ -57,15 +59,18 @@ def rebuild_reports(ctx: JobContext, requests: str, reports: str, days: list[tup
     return stored.select("site", "timeframe", *LONG_REPORT_COLUMNS[1:])
 
 
-def erase_clients(ctx: JobContext, clients: list[str], requests: str, reports: str) -> DataFrame:
-    """Delete every stored request of ``clients`` and rebuild the reports that counted them.
+def erase_clients(ctx: JobContext, clients: list[str], requests: str, reports: str, published: str | None = None) -> DataFrame:
+    """Delete every stored request of ``clients`` for good and rebuild the reports that counted them.
 
     A client is an IPv4 address, however it is written in the request, or else
-    the exact address text. Only partitions that hold such requests are
-    rewritten. One row per site day that lost requests, with those erased and kept.
+    the exact address text. The clients are remembered first, so no later import
+    of the same logs brings them back. Only partitions that hold such requests
+    are rewritten. Of the report files under ``published``, those of changed
+    periods are published again. One row per site day that lost requests, with
+    those erased and kept. The delivered logs themselves stay as they are.
     """
-    client = F.coalesce(client_ip(F.col("remote_addr")), F.col("remote_addr"))
-    erased = F.coalesce(client.isin(clients), F.lit(False))
+    store.remember_erased(ctx.spark, clients, requests)
+    erased = F.coalesce(client_key(F.col("remote_addr")).isin(clients), F.lit(False))
     rows = store.read_requests(ctx, requests)
     lost = (
         rows.groupBy("site", "log_date")
@@ -77,6 +82,19 @@ def erase_clients(ctx: JobContext, clients: list[str], requests: str, reports: s
     if lost:
         pairs = [(r["site"], r["log_date"]) for r in lost]
         touched = F.broadcast(result.select("site", "log_date"))
-        store.write_requests(rows.where(~erased).join(touched, ["site", "log_date"], "left_semi"), requests, pairs)
+        store.write_requests(rows.join(touched, ["site", "log_date"], "left_semi"), requests, pairs)
         rebuild_reports(ctx, requests, reports, pairs)
+        if published:
+            publish_again(ctx, reports, published, pairs)
     return result
+
+
+def publish_again(ctx: JobContext, reports: str, published: str, days: list[tuple[str, dt.date]]) -> None:
+    """Publish the stored reports of every period that holds one of these (site, day) pairs and was published before."""
+    spans = with_spans(ctx.spark.createDataFrame(days, "site string, log_date date")).groupBy("timeframe", "period").agg(F.collect_set("site").alias("sites"))
+    for timeframe, period, names in spans.collect():
+        path = f"{published}/{timeframe}/{period}"
+        sites = [name for name in names if path_exists(ctx.spark, partition_path(path, {"site": name}))]
+        if sites:
+            chosen = (F.col("timeframe") == timeframe) & (F.col("period") == period) & F.col("site").isin(sites)
+            publish(store.read_reports(ctx, reports).where(chosen).select(*LONG_REPORT_COLUMNS), path, sites)

@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.functions.fields import client_key
 from logtally.operators.deliveries import day_filter
 from logtally.operators.importer import import_requests
 from logtally.operators.reports import REPORTS
 from logtally.operators.sites import Site
 from logtally.plans.context import JobContext
 from logtally.plans.storage import read_table, replace_partitions
-from logtally.schema import QUARANTINE_SCHEMA, REPORTS_SCHEMA, REQUESTS_SCHEMA
+from logtally.schema import ERASED_CLIENTS_SCHEMA, QUARANTINE_SCHEMA, REPORTS_SCHEMA, REQUESTS_SCHEMA
 
 
 def requests_root(ctx: JobContext, warehouse: str | None = None) -> str:
@@ -53,11 +54,25 @@ def _table_columns(schema) -> list[str]:
     return [f.name for f in schema.fields]
 
 
+def remember_erased(spark: SparkSession, clients: list[str], root: str) -> None:
+    """Keep the clients' requests out of every later write to the request table at ``root``."""
+    path = f"{root}_erased_clients"
+    known = read_table(spark, path, ERASED_CLIENTS_SCHEMA)
+    new = spark.createDataFrame([(c,) for c in clients], ERASED_CLIENTS_SCHEMA).join(known, "client", "left_anti")
+    new.distinct().write.mode("append").parquet(path)
+
+
+def without_erased(rows: DataFrame, root: str) -> DataFrame:
+    """The rows but for those of clients that were erased from the request table at ``root``."""
+    erased = read_table(rows.sparkSession, f"{root}_erased_clients", ERASED_CLIENTS_SCHEMA)
+    return rows.join(erased, client_key(F.col("remote_addr")) == erased["client"], "left_anti")
+
+
 def write_requests(rows: DataFrame, root: str, targets: list[tuple[str, dt.date]]) -> None:
-    """Replace the (site, log_date) partitions in ``targets`` with ``rows``."""
+    """Replace the (site, log_date) partitions in ``targets`` with ``rows``, without those of erased clients."""
     columns = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in REQUESTS_SCHEMA.fields]
     replace_partitions(
-        rows.select(*columns),
+        without_erased(rows.select(*columns), root),
         root,
         ("site", "log_date"),
         [{"site": s, "log_date": d} for s, d in targets],
@@ -97,19 +112,21 @@ def read_quarantine(ctx: JobContext, root: str) -> DataFrame:
 def write_reports(
     long: DataFrame, root: str, timeframe: str, targets: list[tuple[str, str]], reports: tuple[str, ...] = REPORTS
 ) -> None:
-    """Store ``reports`` (by default all seven) of each (site, period) target, replacing earlier runs."""
+    """Store ``reports`` (by default all seven) of each (site, period) target, replacing earlier runs.
+
+    A period's reports of all sites lie together, at most a few thousand rows, so files grow with the periods alone.
+    Those of other sites and other reports are written back unchanged.
+    """
+    if not targets:
+        return
+    spark, periods = long.sparkSession, sorted({period for _, period in targets})
+    replaced = spark.createDataFrame(targets, "site string, period string").withColumn("report", F.explode(F.lit(list(reports))))
+    stored = read_table(spark, root, REPORTS_SCHEMA).where((F.col("timeframe") == timeframe) & F.col("period").isin(periods))
+    others = stored.join(replaced, ["site", "period", "report"], "left_anti")
     staged = long.withColumn("timeframe", F.lit(timeframe)).select(*_table_columns(REPORTS_SCHEMA))
-    replace_partitions(
-        staged,
-        root,
-        ("report", "site", "timeframe", "period"),
-        [
-            {"report": r, "site": s, "timeframe": timeframe, "period": p}
-            for s, p in targets
-            for r in reports
-        ],
-        REPORTS_SCHEMA,
-    )
+    # Read before the partitions that hold them are replaced.
+    rows = staged.unionByName(others).checkpoint()
+    replace_partitions(rows, root, ("timeframe", "period"), [{"timeframe": timeframe, "period": p} for p in periods], REPORTS_SCHEMA)
 
 
 def read_reports(ctx: JobContext, root: str) -> DataFrame:

@@ -49,7 +49,10 @@ QUARANTINE_SCHEMA = _s(
     ("log_date", DateType()),
 )
 
-# All reports in one long table, partitioned by report, site, timeframe and period.
+# Clients whose requests were deleted for good, as IPv4 address or else as address text.
+ERASED_CLIENTS_SCHEMA = _s(("client", StringType()))
+
+# All reports in one long table, partitioned by timeframe and period.
 REPORTS_SCHEMA = _s(
     ("position", IntegerType()),
     ("label", StringType()),

@@ -43,10 +43,10 @@ def tab_count(line: Column) -> Column:
 
 
 def to_tsv_line(df: DataFrame) -> DataFrame:
-    """One ``value`` text column per request: nulls empty, tabs and line breaks as spaces."""
+    """One ``value`` text column per request: nulls empty, tabs and line feeds as spaces."""
 
     def text(c: str) -> Column:
-        return F.coalesce(F.regexp_replace(F.col(c), "[\t\r\n]", " "), F.lit(""))
+        return F.coalesce(F.regexp_replace(F.col(c), "[\t\n]", " "), F.lit(""))
 
     def number(c: str) -> Column:
         return F.coalesce(F.col(c).cast("string"), F.lit(""))
@@ -64,12 +64,12 @@ def to_tsv_line(df: DataFrame) -> DataFrame:
 
 def write_requests_tsv(df: DataFrame, path: str) -> None:
     """Write requests as gzip-compressed headerless TSV files under ``path`` (replacing it)."""
-    to_tsv_line(df).write.mode("overwrite").option("compression", "gzip").text(path)
+    to_tsv_line(df).write.mode("overwrite").options(compression="gzip", lineSep="\n").text(path)
 
 
 def read_requests_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read TSV request files (plain or gzip, any depth) with the nine-field schema."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    lines = spark.read.options(recursiveFileLookup="true", lineSep="\n").text(path)
     return lines.select(*fields_from_tsv(F.col("value")))
 
 
