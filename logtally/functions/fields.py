@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An optionally signed run of ASCII digits; anything else is not a number here.
@@ -48,6 +51,11 @@ def client_key(remote_addr: Column) -> Column:
     return F.coalesce(client_ip(remote_addr), remote_addr)
 
 
+def same_values(a: DataFrame, b: DataFrame, columns: Iterable[str]) -> Column:
+    """Join condition: these columns are equal on both sides, null to null."""
+    return reduce(lambda both, name: both & a[name].eqNullSafe(b[name]), columns, F.lit(True))
+
+
 def utc_hour(ts: Column) -> Column:
     """Two-digit UTC hour of day; the session zone is UTC in every job."""
     return F.date_format(ts, "HH")

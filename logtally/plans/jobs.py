@@ -655,6 +655,50 @@ def page_template_traffic(spark: SparkSession, data_dir: str, warehouse: str | N
     return template_traffic(backfill_import(spark, data_dir, warehouse=warehouse))
 
 
+def visit_sources(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Which outside sites bring visitors to each site, and how much these visitors then do there."""
+    from logtally.operators.visits import visit_sources as sources
+
+    return sources(backfill_import(spark, data_dir, warehouse=warehouse), job_context(spark, data_dir).valid_sites())
+
+
+def frequent_page_paths(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The sequences of pages, of any length, that many visitors of a site walk through."""
+    from logtally.operators.page_paths import frequent_paths
+
+    return frequent_paths(backfill_import(spark, data_dir, warehouse=warehouse))
+
+
+def requests_seen_twice(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Requests that two servers both logged within seconds, each with its nearest counterpart."""
+    from logtally.operators.seen_twice import requests_seen_twice as seen_twice
+
+    return seen_twice(backfill_import(spark, data_dir, warehouse=warehouse))
+
+
+def traffic_rollup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Requests, bytes and clients by site, data centre, method and status class, with every subtotal."""
+    from logtally.operators.rollup import traffic_rollup as rollup
+
+    return rollup(backfill_import(spark, data_dir, warehouse=warehouse), job_context(spark, data_dir).tables.log_servers)
+
+
+def traffic_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The levels of each site's daily traffic over archive and logs, and how much each differs from the one before."""
+    from logtally.operators.levels import level_shifts
+
+    valid = [s.name for s in job_context(spark, data_dir).valid_sites()]
+    return level_shifts(site_daily_totals(spark, data_dir).where(F.col("site").isin(valid)))
+
+
+def malformed_line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The malformed lines of all deliveries as a few recurring templates with counts."""
+    from logtally.operators.line_templates import malformed_line_templates as templates
+
+    ctx = job_context(spark, data_dir)
+    return templates(P.malformed_lines(ctx.tables.log_lines, ctx.formats), ctx.tables.log_servers)
+
+
 def busy_networks(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The client networks that load each site most, from single addresses to whole ranges."""
     from logtally.operators.clients import busy_networks as networks
