@@ -461,6 +461,14 @@ def apply_retention(
     return spark.createDataFrame(expired, "site string, log_date date, num_rows bigint")
 
 
+def compact_request_table(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Merge the small files that imports leave in the request table, without changing a row."""
+    from logtally.plans.compaction import compact_requests
+
+    ctx = job_context(spark, data_dir)
+    return compact_requests(ctx, store.requests_root(ctx, warehouse))
+
+
 def page_changes_report(
     spark: SparkSession, data_dir: str, timeframe: str = DEFAULT_TIMEFRAME, as_of=None
 ) -> DataFrame:

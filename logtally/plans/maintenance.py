@@ -16,6 +16,7 @@ from logtally.operators.sites import Site
 from logtally.plans import store
 from logtally.plans.context import JobContext
 from logtally.plans.storage import (
+    create_file,
     delete_partition_dir,
     list_dirs,
     mark_table,
@@ -35,13 +36,6 @@ def _marker(progress: str, site: str, day: dt.date, arrival: int) -> str:
     return partition_path(progress, {"site": site, "log_date": day}) + f"/{DONE_MARKER}-{arrival}"
 
 
-def _touch(ctx: JobContext, path: str) -> None:
-    jvm = ctx.spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(ctx.spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(p, True).close()
-
-
 def newest_arrivals(ctx: JobContext, sites: list[Site], days: list[dt.date]) -> dict[tuple[str, dt.date], int]:
     """Arrival of the newest delivery per (site, day), in microseconds; days without deliveries are missing.
 
@@ -62,7 +56,7 @@ def newest_arrivals(ctx: JobContext, sites: list[Site], days: list[dt.date]) ->
 def mark_done(ctx: JobContext, progress: str, arrivals: dict[tuple[str, dt.date], int]) -> None:
     """Mark imported site days as complete up to their newest delivery."""
     for (site, day), arrival in arrivals.items():
-        _touch(ctx, _marker(progress, site, day, arrival))
+        create_file(ctx.spark, _marker(progress, site, day, arrival))
 
 
 def completed_days(ctx: JobContext, progress: str, arrivals: dict[tuple[str, dt.date], int]) -> set:

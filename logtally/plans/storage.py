@@ -9,6 +9,8 @@ its lines ends up empty instead of keeping stale rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,11 +51,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def create_file(spark: SparkSession, path: str) -> None:
+    """Leave an empty file, as a mark."""
+    p, fs = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+@contextmanager
+def copy_markers(spark: SparkSession, root: str, partitions: list[dict]) -> Iterator[None]:
+    """Put the marks that lie in these partitions back after the block has rewritten them with the same rows."""
+    marks = []
+    for values in partitions:
+        p, fs = _fs(spark, partition_path(root, values))
+        marks += [f"{partition_path(root, values)}/{name}" for s in fs.listStatus(p) if (name := s.getPath().getName()).startswith("_")]
+    yield
+    for path in marks:
+        create_file(spark, path)
+
+
 def mark_table(spark: SparkSession, root: str) -> None:
     """Leave a marker showing that this library created the table at ``root``."""
-    p, fs = _fs(spark, f"{root.rstrip('/')}/{TABLE_MARKER}")
-    if not fs.exists(p):
-        fs.create(p, True).close()
+    if not is_marked_table(spark, root):
+        create_file(spark, f"{root.rstrip('/')}/{TABLE_MARKER}")
 
 
 def is_marked_table(spark: SparkSession, root: str) -> bool:
