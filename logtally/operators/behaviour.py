@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.fields import client_ip, utc_hour
+from logtally.functions.fields import client_key, utc_hour
 
 # Agents that announce automation.
 BOT_AGENT = r"(?i)(bot|crawl|spider|slurp|scrape|fetch|monitor|uptime|watcher|curl|wget|python|java/|go-http|httpclient|headless|phantom)"
@@ -21,32 +21,29 @@ def client_behaviour(requests: DataFrame, by=("site", "period")) -> DataFrame:
     assets: at least 30 requests in some minute, or 100 requests with under
     5% assets and no referrer on most of them. ``score`` adds the signals.
     """
-    base = requests.where(F.col("remote_addr").isNotNull()).select(
-        *by,
-        F.coalesce(client_ip(F.col("remote_addr")), F.col("remote_addr")).alias("client"),
-        "uri",
-        F.col("uri").rlike(ASSET_URI).alias("asset"),
-        F.coalesce(F.col("user_agent").rlike(BOT_AGENT), F.lit(False)).alias("bot_agent"),
-        (F.col("uri").startswith("/robots.txt")).alias("robots"),
-        (F.col("referrer").isNull() | (F.col("referrer") == "-")).alias("no_referrer"),
-        F.date_trunc("minute", "ts").alias("minute"),
-    )
-    per_minute = (
-        base.where(F.col("minute").isNotNull())
-        .groupBy(*by, "client", "minute")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(*by, "client")
-        .agg(F.max("n").alias("peak_per_minute"))
+    minute = F.date_trunc("minute", "ts")
+    # One pass over the requests sums them per client and minute; minutes then add up to clients.
+    minutes = (
+        requests.where(F.col("remote_addr").isNotNull())
+        .groupBy(*by, client_key(F.col("remote_addr")).alias("client"), minute.alias("minute"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.hll_sketch_agg("uri").alias("uris"),
+            F.count_if(F.col("uri").rlike(ASSET_URI)).alias("assets"),
+            F.count_if(F.col("user_agent").rlike(BOT_AGENT)).alias("bot_agents"),
+            F.count_if(F.col("uri").startswith("/robots.txt")).alias("robots_hits"),
+            F.count_if(F.col("referrer").isNull() | (F.col("referrer") == "-")).alias("no_referrers"),
+        )
     )
-    per_client = base.groupBy(*by, "client").agg(
-        F.count(F.lit(1)).alias("num_requests"),
-        F.approx_count_distinct("uri", 0.02).alias("distinct_pages"),
-        F.avg(F.col("asset").cast("double")).alias("asset_share"),
-        F.avg(F.col("bot_agent").cast("double")).alias("bot_agent_share"),
-        F.count_if("robots").alias("robots_hits"),
-        F.avg(F.col("no_referrer").cast("double")).alias("no_referrer_share"),
+    joined = minutes.groupBy(*by, "client").agg(
+        F.sum("n").alias("num_requests"),
+        F.hll_sketch_estimate(F.hll_union_agg("uris")).alias("distinct_pages"),
+        (F.sum("assets") / F.sum("n")).alias("asset_share"),
+        (F.sum("bot_agents") / F.sum("n")).alias("bot_agent_share"),
+        F.sum("robots_hits").alias("robots_hits"),
+        (F.sum("no_referrers") / F.sum("n")).alias("no_referrer_share"),
+        F.coalesce(F.max(F.when(F.col("minute").isNotNull(), F.col("n"))), F.lit(0)).alias("peak_per_minute"),
     )
-    joined = per_client.join(per_minute, [*by, "client"], "left").fillna({"peak_per_minute": 0})
     fast = F.col("peak_per_minute") >= 30
     bulk = (F.col("num_requests") >= 100) & (F.col("asset_share") < 0.05) & (F.col("no_referrer_share") > 0.5)
     agent = F.col("bot_agent_share") > 0.5
@@ -75,11 +72,13 @@ def hourly_anomalies(requests: DataFrame, z: float = 4.0, min_history: int = 3)
     not hide itself. The deviation is at least a tenth of the mean and its square
     root, so that a few steady weeks don't make every change a large one. Flagged when either measure's z-score reaches ``z``.
     """
-    hourly = requests.groupBy("site", "log_date", utc_hour(F.col("ts")).alias("hour")).agg(
+    # A few thousand rows a year, so what follows reads no requests again.
+    totals = requests.groupBy("site", "log_date", utc_hour(F.col("ts")).alias("hour")).agg(
         F.count("remote_addr").alias("num_requests"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("num_bytes")
-    ).where(F.col("hour").isNotNull())
+    ).checkpoint()
+    hourly = totals.where(F.col("hour").isNotNull())
     everyone = Window.partitionBy()
-    spans = requests.groupBy("site").agg(F.min("log_date").alias("first"), F.max("log_date").alias("last"))
+    spans = totals.groupBy("site").agg(F.min("log_date").alias("first"), F.max("log_date").alias("last"))
     spans = spans.select("site", F.min("first").over(everyone).alias("first"), F.max("last").over(everyone).alias("last"))
     days = spans.select("site", F.explode(F.sequence("first", "last")).alias("log_date"))
     grid = days.select("site", "log_date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h")).select(

@@ -3,10 +3,9 @@
 An edge p -> q is a request for q whose referrer is ``http(s)://<host>p`` with
 the host wholly matching the site's pattern. Ranks solve
 rank(v) = 0.15/n + 0.85 (sum of rank(u) w(u,v)/W(u) over in-edges
-+ dangling mass / n) per (site, period) graph, by power iteration until the
-largest change over a few rounds is below ``tol``. Lineage is cut with
-``checkpoint`` every round, so long iterations neither grow the plan nor
-replay from the scan.
++ dangling mass / n) per (site, period) graph. The dangling mass only scales all
+ranks alike, so it is left out of the rounds and made up for at the end, where
+ranks are scaled to a sum of 1.
 """
 
 from __future__ import annotations
@@ -44,67 +43,33 @@ def link_edges(requests: DataFrame, sites: list[Site], by=("site", "period")) ->
 def page_rank(
     edges: DataFrame, by=("site", "period"), tol: float = 1e-10, max_iter: int = 300, check_every: int = 8
 ) -> DataFrame:
-    """(by..., page, rank, num_in) for every node of each graph."""
+    """(by..., page, rank, num_in) for every node of each graph.
+
+    A round is one join and one sum with a single shuffle. It reads the ranks
+    before it once, so they are stored, and compared, only every ``check_every`` rounds.
+    """
     by = list(by)
-    edges = edges.checkpoint(eager=True)
-    nodes = (
-        edges.select(*by, F.col("src").alias("page"))
-        .unionByName(edges.select(*by, F.col("dst").alias("page")))
-        .distinct()
-    )
-    out_w = edges.groupBy(*by, F.col("src").alias("page")).agg(F.sum("w").alias("out_weight"))
-    in_w = edges.groupBy(*by, F.col("dst").alias("page")).agg(F.sum("w").alias("num_in"))
-    sizes = nodes.groupBy(*by).agg(F.count(F.lit(1)).cast("double").alias("n"))
-    base = (
-        nodes.join(sizes, by)
-        .join(out_w, [*by, "page"], "left")
-        .select(*by, "page", "n", F.coalesce("out_weight", F.lit(0)).alias("out_weight"))
-        .checkpoint(eager=True)
-    )
-    weights = edges.join(out_w.withColumnRenamed("page", "src"), [*by, "src"]).select(
-        *by, "src", "dst", (F.col("w") / F.col("out_weight")).alias("p")
-    ).checkpoint(eager=True)
-    ranks = base.select(*by, "page", (F.lit(1.0) / F.col("n")).alias("rank")).checkpoint(eager=True)
-    settled = ranks
-    for i in range(max_iter):
-        dangling = (
-            ranks.join(base, [*by, "page"])
-            .where(F.col("out_weight") == 0)
-            .groupBy(*by)
-            .agg(F.sum("rank").alias("dm"))
-        )
-        contrib = (
-            weights.join(ranks.withColumnRenamed("page", "src"), [*by, "src"])
-            .groupBy(*by, F.col("dst").alias("page"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        )
-        ranks = (
-            base.join(contrib, [*by, "page"], "left")
-            .join(dangling, by, "left")
-            .select(
-                *by,
-                "page",
-                (
-                    (1 - DAMPING) / F.col("n")
-                    + DAMPING * (F.coalesce("c", F.lit(0.0)) + F.coalesce("dm", F.lit(0.0)) / F.col("n"))
-                ).alias("rank"),
-            )
-        )
-        # Each round reads the previous ranks twice, so materialize every round.
-        ranks = ranks.checkpoint(eager=True)
-        if (i + 1) % check_every and i + 1 < max_iter:
+    edges = edges.checkpoint()
+    ends = edges.select(*by, F.explode(F.array("src", "dst")).alias("page"), F.lit(0).cast("long").alias("w"))
+    nodes = ends.unionByName(edges.select(*by, F.col("dst").alias("page"), "w")).groupBy(*by, "page").agg(F.sum("w").cast("bigint").alias("num_in"))
+    sizes = nodes.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    nodes = nodes.join(sizes, by).select(*by, "page", "num_in", ((1 - DAMPING) / F.col("n")).alias("rank")).checkpoint()
+    out_weights = edges.groupBy(*by, "src").agg(F.sum("w").alias("out_weight"))
+    shares = edges.join(out_weights, [*by, "src"]).select(*by, F.col("src").alias("page"), "dst", (DAMPING * F.col("w") / F.col("out_weight")).alias("share")).checkpoint()
+    start = nodes.select(*by, "page", "rank")
+    ranks = settled = start
+    for i in range(1, max_iter + 1):
+        given = ranks.join(shares, [*by, "page"]).select(*by, F.col("dst").alias("page"), (F.col("rank") * F.col("share")).alias("rank"))
+        ranks = start.union(given).groupBy(*by, "page").agg(F.sum("rank").alias("rank"))
+        if i % check_every and i < max_iter:
             continue
-        # Largest change over the last few rounds; below ``tol`` every round's change is too.
-        delta = (
-            ranks.join(settled.withColumnRenamed("rank", "old"), [*by, "page"])
-            .agg(F.max(F.abs(F.col("rank") - F.col("old"))))
-            .first()[0]
-        )
+        ranks = ranks.checkpoint()
+        # The sum of a graph's ranks grows from 1 - DAMPING, so scaling enlarges a change by its inverse at most.
+        change = ranks.join(settled.withColumnRenamed("rank", "old"), [*by, "page"]).agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
         settled = ranks
-        if delta is None or delta < tol:
+        if change is None or change < tol * (1 - DAMPING):
             break
     else:
-        raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
-    return ranks.join(in_w, [*by, "page"], "left").select(
-        *by, "page", "rank", F.coalesce("num_in", F.lit(0)).cast("bigint").alias("num_in")
-    )
+        raise RuntimeError(f"ranks still change by {change} after {max_iter} rounds")
+    totals = ranks.groupBy(*by).agg(F.sum("rank").alias("total"))
+    return ranks.join(totals, by).join(nodes.select(*by, "page", "num_in"), [*by, "page"]).select(*by, "page", (F.col("rank") / F.col("total")).alias("rank"), "num_in")
