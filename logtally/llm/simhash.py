@@ -22,8 +22,12 @@ from logtally.llm.components import connected_components
 WORDS, RADIUS = 3, 2
 #: Parts of a fingerprint, and a number over any bit count of one part plus or minus a radius of up to 16.
 PARTS, FIELD = 4, 64
+#: Numbers set aside for the cells of a tile.
+CELLS = 1 << 32
 #: Fingerprints on each side of one comparison in numpy.
 SIDE = 2048
+#: Visitors of a tile that one task compares with it, about; more are dealt to several tasks.
+VISITORS = 1 << 16
 #: Shingles whose bits are counted at a time.
 CHUNK = 1 << 16
 
@@ -102,8 +106,13 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     Groups of near fingerprints are linked through one member for each comparison, not pair by pair.
     """
     tiles = fingerprints.select("fingerprint").distinct().withColumn("tile", _tile(F.col("fingerprint")))
-    visits = tiles.select("fingerprint", F.explode(F.array(*[F.col("tile") + F.lit(step) for step in _steps(radius)])).alias("tile"), F.lit(1).alias("visits"))
-    own = tiles.select("fingerprint", "tile", F.lit(0).alias("visits"))
+    near = F.explode(F.array(*[F.col("tile") + F.lit(step) for step in _steps(radius)])).alias("tile")
+    # There are at most 17 ** PARTS tiles. A busy one is dealt to several cells: its own fingerprints to each, its visitors to one.
+    counts = tiles.groupBy("tile").agg(F.count(F.lit(1)).alias("n")).select(near, "n").groupBy("tile").agg(F.ceil(F.sum("n") / VISITORS).cast("int").alias("cells"))
+    cells = F.broadcast(counts)
+    first = F.col("tile") * CELLS
+    visits = tiles.select("fingerprint", near).join(cells, "tile").select("fingerprint", (first + F.pmod(F.hash("fingerprint"), "cells")).alias("tile"), F.lit(1).alias("visits"))
+    own = tiles.join(cells, "tile").select("fingerprint", F.explode(F.sequence(first, first + F.col("cells") - 1)).alias("tile"), F.lit(0).alias("visits"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows come sorted by tile, its own fingerprints first; these are kept while its visitors stream by."""

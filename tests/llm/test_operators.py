@@ -151,6 +151,22 @@ def test_simhash_groups_match_all_pairs(spark, docs, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_a_full_tile_is_shared_by_several_tasks(spark, monkeypatch):
+    # Made-up fingerprints with one bit set in each part, so that all lie in one tile, and some just outside it.
+    prints = sorted({sum(1 << 16 * part + draw.randrange(16) for part in range(4)) for draw in [random.Random(1)] for _ in range(600)})
+    prints += [p | 1 << 7 for p in prints[:50] if not p >> 7 & 1]
+    table = spark.createDataFrame([(p if p < 1 << 63 else p - (1 << 64),) for p in prints], "fingerprint long")
+    whole = simhash.connected_components(simhash.near_links(table)).collect()
+    monkeypatch.setattr(simhash, "VISITORS", 100)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        links = simhash.near_links(table)
+        assert links.select(F.spark_partition_id()).distinct().count() > 2
+        assert sorted(simhash.connected_components(links).collect()) == sorted(whole) and len(whole) > 300
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_one_row_of_each_group_of_near_copies_stays(spark, tmp_path):
     a, b, c, d = (prose(k, 90) for k in range(20, 24))
     rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (None, c), (3, d), (3, b + " " + c)]
