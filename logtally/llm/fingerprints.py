@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from logtally.llm.columns import let, literal, words
 
-SUBSETS = 32
+#: Subsets of the lexicon, and hexadecimal digits of each one's hash. Many subsets of few words each outlast an edit better.
+SUBSETS, DIGITS = 64, 4
 #: Shares of all documents that a lexicon word occurs in, least and most. As a document has a few hundred
 #: different words, at most (different words a document) / LEAST words can lie in the band, for any corpus size.
 LEAST, MOST = 0.005, 0.2
 #: What a subset without words in the document hashes to.
-NONE = "0" * 8
+NONE = "0" * DIGITS
 #: Hash slots of the lexicon, so that looking up a word takes the same time whatever the lexicon's size.
 SLOTS = 1 << 13
 
@@ -45,7 +46,7 @@ def band_lexicon(docs: DataFrame, text: str = "text", least: float = LEAST, most
 
 
 def fingerprint(text: Column, lexicon: list[list[str]]) -> Column:
-    """The fingerprint of a text: eight hexadecimal digits for each subset.
+    """The fingerprint of a text: DIGITS hexadecimal digits for each subset.
 
     Depends only on the set of words, so equal texts get equal fingerprints. A subset without any lexicon word
     of the text is hashed by the text's other words in it; null, empty and blank texts have only zeros.
@@ -65,7 +66,7 @@ def fingerprint(text: Column, lexicon: list[list[str]]) -> Column:
 
         def hashed(subset: Column) -> Column:
             chosen = let(own("band", subset), lambda w: F.when(F.size(w) > 0, w).otherwise(own("others", subset)))
-            return let(chosen, lambda w: F.when(F.size(w) == 0, F.lit(NONE)).otherwise(F.substring(F.lpad(F.hex(F.xxhash64(F.array_join(w, " "))), 16, "0"), 9, 8)))
+            return let(chosen, lambda w: F.when(F.size(w) == 0, F.lit(NONE)).otherwise(F.substring(F.lpad(F.hex(F.xxhash64(F.array_join(w, " "))), 16, "0"), 17 - DIGITS, DIGITS)))
 
         return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), hashed), "")
 
@@ -74,6 +75,6 @@ def fingerprint(text: Column, lexicon: list[list[str]]) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal subset hashes among those where either text has words, from 0 to 1; 1 for two texts without words."""
-    pairs = F.transform(F.sequence(F.lit(1), F.lit(8 * SUBSETS), F.lit(8)), lambda at: F.struct(F.substr(a, at, F.lit(8)).alias("a"), F.substr(b, at, F.lit(8)).alias("b")))
+    pairs = F.transform(F.sequence(F.lit(1), F.lit(DIGITS * SUBSETS), F.lit(DIGITS)), lambda at: F.struct(F.substr(a, at, F.lit(DIGITS)).alias("a"), F.substr(b, at, F.lit(DIGITS)).alias("b")))
     filled = F.filter(pairs, lambda p: (p["a"] != NONE) | (p["b"] != NONE))
     return let(filled, lambda f: F.when(F.size(f) == 0, F.lit(1.0)).otherwise(F.size(F.filter(f, lambda p: p["a"] == p["b"])) / F.size(f)))
