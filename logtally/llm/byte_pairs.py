@@ -12,13 +12,11 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from logtally.llm.columns import let, literal
 
@@ -27,6 +25,8 @@ SLOTS = 1 << 16
 #: Bytes of a piece that the fold merges. Its time grows with the square of the length, so longer pieces, such as
 #: long runs without spaces, go through the tokenizer library by the same ranks.
 FOLDED = 64
+#: Documents whose distinct pieces are encoded together, at most.
+BLOCK = 4000
 
 
 @lru_cache(maxsize=2)
@@ -84,7 +84,9 @@ def _arrays(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
 
 
 def encode(docs: DataFrame, ranks_file: str, pattern: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(`key`, ids) for every row of `docs`, the ids as an array; null and empty texts have none.
+    """(`key`, ids, packed) for every row of `docs`; null and empty texts have no ids.
+
+    `ids` is an array, and `packed` holds the same ids as little-endian unsigned 32-bit numbers.
 
     Each match of `pattern` is encoded by itself and no text is a special token, as the tiktoken library does.
     The pattern may take one space into the piece that follows it, but no other white space.
@@ -95,7 +97,7 @@ def encode(docs: DataFrame, ranks_file: str, pattern: str, key: str = "doc_id",
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per batch: the keys, each text as places in a list of distinct pieces, and that list."""
-        for batch in batches:
+        for batch in (batch.slice(at, BLOCK) for batch in batches for at in range(0, len(batch), BLOCK)):
             places: dict[str, int] = {}
             words: dict[str, bytes | None] = {}
 
@@ -141,30 +143,20 @@ def encode(docs: DataFrame, ranks_file: str, pattern: str, key: str = "doc_id",
                         n = sizes[order]
                         # Positions of each piece's ids, one run after another.
                         found.append(flat[np.repeat(starts[order] - (np.cumsum(n) - n), n) + np.arange(n.sum())])
-                    yield pa.RecordBatch.from_arrays([keys.slice(at, 500), _arrays(found, pa.int32())], [key, "ids"])
+                    packed = pa.array([part.astype("<u4").tobytes() for part in found], pa.binary())
+                    yield pa.RecordBatch.from_arrays([keys.slice(at, 500), _arrays(found, pa.int32()), packed], [key, "ids", "packed"])
 
     slots = literal(_slots(docs.sparkSession, ranks), "array<map<string,int>>")
     blocks = docs.select(key, text).mapInArrow(cut, f"keys array<{kind}>, texts array<binary>, pieces array<binary>")
     # Bound once: each use of the literal itself would be parsed and shipped anew.
     folded = let(slots, lambda known: F.transform("pieces", lambda piece: F.when(F.length(piece) <= FOLDED, let(F.hex(piece), lambda name: merged(name, known)))))
-    return blocks.withColumn("ids", folded).mapInArrow(join, f"`{key}` {kind}, ids array<int>")
+    return blocks.withColumn("ids", folded).mapInArrow(join, f"`{key}` {kind}, ids array<int>, packed binary")
 
 
 def decoded(ids: Column, ranks_file: str) -> Column:
     """The bytes that an array of ids stands for: their pieces, joined; none for an empty array."""
     ranks = read_ranks(ranks_file)
-    pieces = [b""] * (max(ranks.values(), default=-1) + 1)
+    names = [""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
-        pieces[rank] = token
-
-    @F.pandas_udf("binary")
-    def joined(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda row: b"".join(map(pieces.__getitem__, row.tolist())))
-
-    return joined(ids)
-
-
-@F.pandas_udf(BinaryType())
-def little_endian(ids: pd.Series) -> pd.Series:
-    """An array of ids as little-endian unsigned 32-bit numbers."""
-    return ids.map(lambda row: row.astype("<u4").tobytes())
+        names[rank] = token.hex()
+    return let(literal(names, "array<string>"), lambda pieces: F.unhex(F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), "")))

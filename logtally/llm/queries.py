@@ -77,7 +77,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | N
     encoded = byte_pairs.encode(documents(spark, data_dir), ranks_file, SPLIT)
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_pairs.little_endian(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decoded(F.col("ids"), ranks_file), 256).alias("decoded_sha256"),
     )
 
