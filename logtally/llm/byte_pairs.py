@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding by Spark's higher-order functions.
 
-Each block of documents is cut into the pieces of a split pattern, and only its distinct pieces are encoded: a fold
-over a piece's bytes merges the neighbours of lowest rank until no pair has a rank, which the plan holds as a literal
-map. Decoding joins the bytes of each id.
+Each block of documents is cut into the pieces of a split pattern, and only its distinct pieces are encoded: the tokens
+that occur in a piece are looked up in a literal map of ranks, and a fold over them, lowest rank first, merges their
+parts wherever these stand side by side. Decoding joins the bytes of each id.
 """
 
 from __future__ import annotations
@@ -14,17 +14,14 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.columns import let, literal
 
 #: Hash slots of the rank map, so that a look-up takes the same time for any vocabulary.
 SLOTS = 1 << 16
-#: Bytes of a piece that the fold merges. Its time grows with the square of the length, so longer pieces, such as
-#: long runs without spaces, go through the tokenizer library by the same ranks.
-FOLDED = 64
 #: Documents whose distinct pieces are encoded together, at most.
 BLOCK = 4000
 
@@ -36,46 +33,60 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def _slots(spark: SparkSession, ranks: dict[bytes, int]) -> list[dict[str, int]]:
-    import xxhash
-
+def _slots(ranks: dict[bytes, int]) -> list[dict[str, int]]:
     slots: list[dict[str, int]] = [{} for _ in range(SLOTS)]
     for token, rank in ranks.items():
-        name = token.hex().upper()
-        slots[xxhash.xxh64_intdigest(name, 42) % SLOTS][name] = rank
+        slots[xxhash.xxh64_intdigest(token, 42) % SLOTS][token.hex().upper()] = rank
     return slots
 
 
-def merged(piece: Column, slots: Column) -> Column:
-    """The ids of one piece, given as upper-case hexadecimal digits: merge the pair of lowest rank, leftmost first, while any has one."""
+def merges(ranks: dict[bytes, int]) -> list[str]:
+    """For each rank the two tokens that merge into its token, as `<rank><rank>`; empty text if no merge leads to it.
+
+    A token's parts must have lower ranks than the token, as in any vocabulary that was learned merge by merge.
+    """
+    found = [""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        parts = [token[k : k + 1] for k in range(len(token))]
+        while len(parts) > 2:
+            known = [(ranks[pair], k) for k in range(len(parts) - 1) if (pair := parts[k] + parts[k + 1]) in ranks]
+            if not known:
+                break
+            k = min(known)[1]
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+        if len(parts) == 2:
+            left, right = ranks[parts[0]], ranks[parts[1]]
+            if max(left, right) >= rank:
+                raise ValueError(f"token {token!r} of rank {rank} has a part of higher rank")
+            found[rank] = f"<{left}><{right}>"
+    return found
+
+
+def merged(piece: Column, slots: Column, pairs: Column, sizes: Column) -> Column:
+    """The ids of one piece of binary text.
+
+    `slots` are the ranks by hash, `pairs` the merges by rank, and `sizes` the lengths that tokens have, ascending from 1.
+    """
 
     def rank(token: Column) -> Column:
-        return F.element_at(F.get(slots, F.pmod(F.xxhash64(token), F.lit(SLOTS)).cast("int")), token)
-
-    def state(parts: Column, ranks: Column) -> Column:
-        return F.struct(parts.alias("parts"), ranks.alias("ranks"))
-
-    def merge(acc: Column, _: Column) -> Column:
-        def at(k: Column) -> Column:
-            parts, ranks = acc["parts"], acc["ranks"]
-            one = F.concat(F.get(parts, k - 1), F.get(parts, k))
-            left = F.when(k > 1, F.array(rank(F.concat(F.get(parts, k - 2), one)))).otherwise(F.array().cast("array<int>"))
-            right = F.when(k + 1 < F.size(parts), F.array(rank(F.concat(one, F.get(parts, k + 1))))).otherwise(F.array().cast("array<int>"))
-            return state(
-                F.concat(F.slice(parts, 1, k - 1), F.array(one), F.slice(parts, k + 2, F.size(parts))),
-                F.concat(F.slice(ranks, 1, F.greatest(k - 2, F.lit(0))), left, right, F.slice(ranks, k + 2, F.size(parts))),
-            )
+        return F.element_at(F.get(slots, F.pmod(F.xxhash64(token), F.lit(SLOTS)).cast("int")), F.hex(token))
+
+    def starting(at: Column) -> Column:
+        """The ranks of all tokens that start here, the single byte first."""
+        return F.array_compact(F.transform(F.slice(sizes, 1, F.length(piece) - at + 1), lambda size: rank(F.substr(piece, at, size))))
 
-        lowest = F.array_min(acc["ranks"])
-        return F.when(lowest.isNull(), acc).otherwise(let(F.array_position(acc["ranks"], lowest).cast("int"), at))
+    def boxed(rank: Column) -> Column:
+        return F.concat(F.lit("<"), rank.cast("string"), F.lit(">"))
 
-    def fold(single: Column) -> Column:
-        ranks = F.transform(F.slice(single, 1, F.size(single) - 1), lambda part, i: rank(F.concat(part, F.get(single, i + 1))))
-        done = F.aggregate(F.slice(single, 1, F.size(single) - 1), state(single, ranks), merge)
-        return F.transform(done["parts"], rank)
+    def fold(tokens: Column) -> Column:
+        single = F.array_join(F.transform(tokens, lambda here: boxed(F.get(here, F.lit(0)))), "")
+        # A merge only makes pairs of higher rank, so one pass in the order of ranks does them all.
+        longer = F.sort_array(F.array_distinct(F.flatten(F.transform(tokens, lambda here: F.slice(here, 2, F.size(here))))))
+        done = F.aggregate(longer, single, lambda text, rank: F.replace(text, F.get(pairs, rank), boxed(rank)))
+        return F.transform(F.split(F.btrim(done, F.lit("<>")), "><"), lambda number: number.cast("int"))
 
-    single = F.transform(F.sequence(F.lit(1), F.length(piece), F.lit(2)), lambda at: F.substr(piece, at, F.lit(2)))
-    return let(rank(piece), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(let(single, fold)))
+    tokens = F.transform(F.sequence(F.lit(1), F.length(piece)), starting)
+    return let(rank(piece), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(let(tokens, fold)))
 
 
 def _arrays(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
@@ -126,15 +137,9 @@ def encode(docs: DataFrame, ranks_file: str, pattern: str, key: str = "doc_id",
         """The ids of each text, from those of its pieces."""
         for batch in batches:
             for row in range(len(batch)):
-                keys, texts, pieces, ids = (batch.column(k)[row].values for k in range(4))
+                keys, texts, ids = (batch.column(k)[row].values for k in range(3))
                 sizes = np.diff(ids.offsets.to_numpy()).astype(np.int64)
                 flat = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                if long := np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False)).tolist():
-                    library = tiktoken.Encoding("ranks", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-                    parts = np.split(flat, np.cumsum(sizes)[:-1])
-                    for k in long:
-                        parts[k] = np.array(library.encode_ordinary(pieces[k].as_py().decode()), np.int64)
-                    sizes, flat = np.array([len(p) for p in parts]), np.concatenate(parts)
                 starts = np.cumsum(sizes) - sizes
                 for at in range(0, len(keys), 500):
                     found = []
@@ -146,11 +151,13 @@ def encode(docs: DataFrame, ranks_file: str, pattern: str, key: str = "doc_id",
                     packed = pa.array([part.astype("<u4").tobytes() for part in found], pa.binary())
                     yield pa.RecordBatch.from_arrays([keys.slice(at, 500), _arrays(found, pa.int32()), packed], [key, "ids", "packed"])
 
-    slots = literal(_slots(docs.sparkSession, ranks), "array<map<string,int>>")
+    slots, pairs = literal(_slots(ranks), "array<map<string,int>>"), literal(merges(ranks), "array<string>")
+    sizes = literal(sorted(set(map(len, ranks))), "array<int>")
     blocks = docs.select(key, text).mapInArrow(cut, f"keys array<{kind}>, texts array<binary>, pieces array<binary>")
-    # Bound once: each use of the literal itself would be parsed and shipped anew.
-    folded = let(slots, lambda known: F.transform("pieces", lambda piece: F.when(F.length(piece) <= FOLDED, let(F.hex(piece), lambda name: merged(name, known)))))
-    return blocks.withColumn("ids", folded).mapInArrow(join, f"`{key}` {kind}, ids array<int>, packed binary")
+    # Bound once: each use of a literal itself would be shipped anew.
+    known = F.struct(slots.alias("slots"), pairs.alias("pairs"), sizes.alias("sizes"))
+    folded = let(known, lambda v: F.transform("pieces", lambda piece: merged(piece, v["slots"], v["pairs"], v["sizes"])))
+    return blocks.select("keys", "texts", folded.alias("ids")).mapInArrow(join, f"`{key}` {kind}, ids array<int>, packed binary")
 
 
 def decoded(ids: Column, ranks_file: str) -> Column:

@@ -202,6 +202,21 @@ def test_byte_pairs_match_the_library_and_decode(docs, none):
     assert byte_pairs.encode(none, path, SPLIT).count() == 0
 
 
+def test_long_runs_without_spaces_are_merged_alike(spark):
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    library = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=byte_pairs.read_ranks(path), special_tokens={})
+    runs = ["a" * 3001, "漢字é" * 200, " " * 500 + "x", "<12><3>" * 50, "".join(random.Random(5).choices("abcdefgh", k=4000))]
+    found = byte_pairs.encode(spark.createDataFrame(list(enumerate(runs)), "doc_id long, text string"), path, SPLIT).collect()
+    assert {r.doc_id: r.ids for r in found} == {k: library.encode_ordinary(text) for k, text in enumerate(runs)}
+
+
+def test_ranks_that_are_not_in_the_order_of_merges_are_refused():
+    ranks = {b"a": 0, b"b": 1, b"c": 2, b"abc": 3, b"ab": 4}
+    with pytest.raises(ValueError, match="higher rank"):
+        byte_pairs.merges(ranks)
+    assert byte_pairs.merges(ranks | {b"abc": 5}) == ["", "", "", "", "<0><1>", "<4><2>"]
+
+
 def without_later_strings(texts: dict[int, str | None]) -> dict[int, bytes]:
     """What is left of each text if every byte goes that a 100-byte string seen before covers."""
     seen, kept = set(), {}
