@@ -21,6 +21,10 @@ def requests_seen_twice(requests: DataFrame, near_seconds: int = NEAR_SECONDS) -
     often a client repeats a request, no pairs of its rows are made. Requests without a time are left out.
     """
     rows = requests.where(F.col("ts").isNotNull()).withColumn("client", client_key(F.col("remote_addr"))).withColumn("second", F.unix_seconds("ts"))
+    # Few requests reach two servers at all. A hash tells nearly all others apart before any second is looked at.
+    rows = rows.withColumn("same", F.xxhash64(*SAME))
+    servers = rows.groupBy("same").agg(F.min(F.xxhash64("source_host")).alias("one"), F.max(F.xxhash64("source_host")).alias("other"))
+    rows = rows.join(servers.where("one < other").select("same"), "same", "left_semi").drop("same")
     firsts = rows.groupBy(*SAME, "second", "source_host").agg(F.min(F.struct("delivery_id", "line_no")).alias("first"))
     steps = F.array(*[F.lit(step) for step in range(-near_seconds, near_seconds + 1)])
     offer = F.struct(F.abs("step").cast("long").alias("gap"), F.col("first.delivery_id").alias("delivery_id"), F.col("first.line_no").alias("line_no"), F.col("source_host").alias("host"))

@@ -189,3 +189,9 @@ def test_rows_are_numbered_across_tasks(spark):
     for g in (0, 1):
         own = sorted((r.place, r.v) for r in got if r.g == g)
         assert [p for p, _ in own] == list(range(len(own))) and [v for _, v in own] == sorted(v for _, v in own)
+
+
+def test_requests_of_a_single_server_are_set_aside_first(spark, rows):
+    """Only requests that reached two servers are offered to the seconds around them."""
+    plan = requests_seen_twice(spark.createDataFrame(rows, SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("Generate explode") :]
