@@ -169,11 +169,15 @@ def expire(ctx: JobContext, root: str, as_of: dt.date, dry_run: bool = False) ->
 
 
 def write_history_table(ctx: JobContext, history: DataFrame, root: str) -> None:
-    """Store a request history as a fresh request table (replacing the whole table)."""
+    """Store a request history as a fresh request table (replacing the whole table).
+
+    Rows are rebalanced first: each partition gets few files, and no task sorts more than its share of the rows.
+    """
     cols = [f.name for f in REQUESTS_SCHEMA.fields]
     staged = history
     for c in cols:
         if c not in staged.columns:
             staged = staged.withColumn(c, F.lit(None).cast(REQUESTS_SCHEMA[c].dataType))
-    store.without_erased(staged.select(*cols), root).write.mode("overwrite").partitionBy("site", "log_date").parquet(root)
+    rows = store.without_erased(staged.select(*cols), root).hint("rebalance", "site", "log_date")
+    rows.write.mode("overwrite").partitionBy("site", "log_date").parquet(root)
     mark_table(ctx.spark, root)

@@ -50,6 +50,15 @@ def test_old_days_expire_whatever_the_glob_and_the_name(spark, dataset, fresh_wa
     assert jobs.apply_retention(spark, dataset, warehouse=fresh_warehouse).count() == 0
 
 
+def test_a_stored_history_has_one_file_per_small_day(spark, dataset, fresh_warehouse):
+    ctx = job_context(spark, dataset)
+    root = store.requests_root(ctx, fresh_warehouse)
+    history = jobs.union_request_history(spark, dataset).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20)))).drop("copy")
+    write_history_table(ctx, history.repartition(4), root)
+    files = store.read_requests(ctx, root).groupBy("site", "log_date").agg(F.count_distinct("_metadata.file_path").alias("files"), F.count(F.lit(1)).alias("n"))
+    assert {tuple(r) for r in files.collect()} == {(GOOD, day, 1, 40) for day in DAYS} | {(site, dt.date(2023, 11, 5), 1, 20) for site in (GOOD, GLOB)}
+
+
 def test_carriage_returns_are_text(spark, dataset, fresh_warehouse):
     assert {r.time_taken for r in jobs.scan_requests_tsv(spark, dataset).collect()} == {None}
     line = LINE.format(host=GOOD, n=1, day=DAYS[0]).replace("ua/1", "u\ra \\ é\t2 ")
