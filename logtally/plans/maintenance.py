@@ -25,6 +25,7 @@ from logtally.plans.storage import (
     read_table,
 )
 from logtally.schema import REQUESTS_SCHEMA
+from logtally.session import small_scan_tasks
 
 log = logging.getLogger(__name__)
 
@@ -107,7 +108,8 @@ def reimport(ctx: JobContext, pairs: list[tuple[str, dt.date]], root: str) -> No
     sites = [ctx.valid_sites(s)[0] for s in sorted({s for s, _ in pairs})]
     days = [d for _, d in pairs]
     rows = import_requests(ctx.tables, sites, min(days), max(days) + dt.timedelta(days=1), ctx.formats)
-    store.write_requests(of_site_days(ctx, rows, pairs), root, pairs)
+    with small_scan_tasks(ctx.spark):
+        store.write_requests(of_site_days(ctx, rows, pairs), root, pairs)
 
 
 def rebuild_daily_reports(ctx: JobContext, pairs: list[tuple[str, dt.date]], root: str, reports_root: str) -> None:
