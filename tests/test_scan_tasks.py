@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 
 import pytest
 
@@ -36,3 +37,13 @@ def test_an_import_shares_a_day_among_many_tasks(spark, fresh_warehouse, tasks):
     assert jobs.import_all_sites_day(spark, data, DAY, fresh_warehouse).count() == 64
     assert tasks[0] > 2 * spark.sparkContext.defaultParallelism
     assert [spark.conf.get(name) for name in SIZES] == before
+
+
+def test_a_task_reads_many_small_log_files(spark, fresh_warehouse, tasks, tmp_path):
+    data = write_dataset(spark, [delivery(1, "web1", DAY)], [])
+    (tmp_path / "web1").mkdir()
+    for n in range(160):
+        with gzip.open(tmp_path / "web1" / f"access_log_2024_01_08.{n:07d}.gz", "wt") as file:
+            file.write(LINE + "\n")
+    assert jobs.import_log_files(spark, data, str(tmp_path), warehouse=fresh_warehouse).count() == 160
+    assert tasks[0] <= spark.sparkContext.defaultParallelism
