@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 
 DONE_MARKER = "_DONE"
 
+#: Log lines that a backfill imports in one pass, at most, unless one day alone has more.
+LINES_PER_BATCH = 30_000_000
+
 
 def _marker(progress: str, site: str, day: dt.date, arrival: int) -> str:
     """The marker of a site day names the newest delivery that its import covers."""
@@ -65,6 +68,21 @@ def completed_days(ctx: JobContext, progress: str, arrivals: dict[tuple[str, dt.
     return {(s, d) for (s, d), at in arrivals.items() if path_exists(ctx.spark, _marker(progress, s, d, at))}
 
 
+def _batches(ctx: JobContext, days: list[dt.date]) -> list[list[dt.date]]:
+    """The days in order, as many in each batch as LINES_PER_BATCH allows."""
+    counts = ctx.tables.log_lines.where(F.col("log_date").isin(days)).groupBy("log_date").count() if days else None
+    lines = {r["log_date"]: r["count"] for r in counts.collect()} if counts else {}
+    batches: list[list[dt.date]] = []
+    held = 0
+    for day in days:
+        held += lines.get(day, 0)
+        if not batches or held > LINES_PER_BATCH:
+            batches.append([])
+            held = lines.get(day, 0)
+        batches[-1].append(day)
+    return batches
+
+
 def backfill(
     ctx: JobContext,
     sites: list[Site],
@@ -72,7 +90,7 @@ def backfill(
     last: dt.date,
     root: str,
     progress: str,
-    days_per_batch: int = 10,
+    days_per_batch: int | None = None,
 ) -> list[tuple[str, dt.date]]:
     """Import every (site, day) of ``[first, last]`` whose newest delivery is not marked as imported.
 
@@ -80,15 +98,17 @@ def backfill(
 
     Days go in batches; a batch's markers are written only after its
     partitions are in place, so a stop anywhere loses no day and a restart
-    redoes only unfinished batches. Returns the pairs imported by this call.
+    redoes only unfinished batches. By default a batch is cut by its number of
+    lines, as the lines of a few days may lie in one file, which one task reads.
+    Returns the pairs imported by this call.
     """
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     arrivals = newest_arrivals(ctx, sites, days)
     done = completed_days(ctx, progress, arrivals)
     todo = sorted({d for _, d in arrivals.keys() - done})
     imported = []
-    for i in range(0, len(todo), days_per_batch):
-        batch = todo[i : i + days_per_batch]
+    cut = [todo[i : i + days_per_batch] for i in range(0, len(todo), days_per_batch)] if days_per_batch else _batches(ctx, todo)
+    for batch in cut:
         store.import_days(ctx, sites, batch, root)
         mark_done(ctx, progress, {pair: at for pair, at in arrivals.items() if pair[1] in batch})
         imported.extend((s.name, d) for s in sites for d in batch)

@@ -7,7 +7,7 @@ import gzip
 
 import pytest
 
-from logtally.plans import jobs, store
+from logtally.plans import jobs, maintenance, store
 from tests.fixtures import delivery, lines_of, write_dataset
 
 DAY = dt.date(2024, 1, 8)
@@ -47,3 +47,14 @@ def test_a_task_reads_many_small_log_files(spark, fresh_warehouse, tasks, tmp_pa
             file.write(LINE + "\n")
     assert jobs.import_log_files(spark, data, str(tmp_path), warehouse=fresh_warehouse).count() == 160
     assert tasks[0] <= spark.sparkContext.defaultParallelism
+
+
+def test_a_backfill_cuts_its_batches_by_lines(spark, fresh_warehouse, tasks, monkeypatch):
+    days = [DAY + dt.timedelta(days=n) for n in range(12)]
+    lines = [row for n, day in enumerate(days) for row in lines_of(n, "web1", day, [LINE] * 2)]
+    data = write_dataset(spark, [delivery(n, "web1", day) for n, day in enumerate(days)], lines)
+    assert jobs.backfill_import(spark, data, warehouse=f"{fresh_warehouse}/whole").count() == 24
+    assert len(tasks) == 1
+    monkeypatch.setattr(maintenance, "LINES_PER_BATCH", 5)
+    assert jobs.backfill_import(spark, data, warehouse=f"{fresh_warehouse}/cut").count() == 24
+    assert len(tasks) == 1 + 6
