@@ -12,7 +12,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from logtally.operators import page_paths
 from logtally.operators.levels import divide, level_shifts
 from logtally.operators.line_templates import malformed_line_templates
 from logtally.operators.ordering import numbered
@@ -183,6 +185,19 @@ def test_frequent_paths_match_a_count_of_all_paths(spark, walks):
     assert frequent_paths(spark.createDataFrame([], WALKS)).count() == 0
 
 
+def test_pages_of_visits_are_put_in_order_once(spark, walks, monkeypatch):
+    ordered = spark.sparkContext.accumulator(0)
+
+    def count(uri):
+        ordered.add(1)
+        return uri
+
+    counted = F.udf(count, "string").asNondeterministic()
+    monkeypatch.setattr(page_paths, "numbered", lambda *given: numbered(*given).withColumn("uri", counted("uri")))
+    assert frequent_paths(spark.createDataFrame(walks, WALKS)).count() > 0
+    assert 0 < ordered.value <= len(walks)
+
+
 def test_rows_are_numbered_across_tasks(spark):
     rows = [(k % 7 // 5, k * 37 % 1000) for k in range(1000)]
     got = numbered(spark.createDataFrame(rows, "g int, v int").repartition(5), ("g",), ("v",)).collect()
